@@ -8,6 +8,7 @@ deployed service would, instead of refitting it.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -279,3 +280,29 @@ def als_fixed_start(spark: SparkSession, data_dir: str, rounds: int | None = Non
         u = solve_side(train, v, "user_id", "movie_id", params.reg_param).checkpoint(eager=True)
     return (u.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")
             .unionByName(v.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "features")))
+
+
+# --- resumable ingestion ----------------------------------------------------------
+
+#: Instant at which the first of the two runs of the resumable form ingest stops.
+RESUME_CUTOFF = datetime(2026, 10, 1, tzinfo=timezone.utc)
+
+
+def resume_form_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form ingestion in two runs with a stop between them.
+
+    The first run takes forms submitted before the cut-off and saves its
+    state; the second starts from that saved state only and takes the rest.
+    One row per form with its id, ``is_new`` and the rows it added.
+    """
+    from reelrank.plans.resumable import ingest_forms_run
+    out = new_workspace(spark, "resume_form_ingest")
+    ratings = tables.ratings(spark, data_dir)
+    sinks.write_table(valid_ratings(ratings).select("user_id", "movie_id", "rating"), f"{out}/base")
+    start = users.max_user_id(ratings)
+    forms = tables.rating_forms(spark, data_dir)
+    cutoff = F.timestamp_seconds(F.lit(int(RESUME_CUTOFF.timestamp())))
+    before = forms.where(F.col("submitted_at") < cutoff)
+    ingest_forms_run(spark, before, start, f"{out}/state", RatingsStore(spark, f"{out}/base", f"{out}/appended"))
+    ingest_forms_run(spark, forms, start, f"{out}/state", RatingsStore(spark, f"{out}/base", f"{out}/appended"))
+    return spark.read.parquet(f"{out}/state/assigned")

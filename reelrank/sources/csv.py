@@ -25,7 +25,10 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field maps to nullValue and a quoted "" to emptyValue;
+    # Spark then turns any value equal to nullValue into NULL.  A sentinel that
+    # never occurs in text keeps "" an empty string while empty fields stay NULL.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "nanValue": "NaN",
     "encoding": "UTF-8",

@@ -26,6 +26,17 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MAX_ID = 2147483647
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once.
+
+    Catalyst inlines column aliases into every place that references them
+    (and into filters pushed below them); binding through a one-element
+    array keeps a costly value, such as a regular-expression result, from
+    being recomputed for each reference.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
@@ -42,15 +53,14 @@ def parse_id(text: Column) -> Column:
     Accepts ASCII digits with an optional sign; leading zeros are fine.
     Digit strings too long for BIGINT are out of range and give NULL.
     """
-    digits_ok = text.rlike(INTEGER_PATTERN)
-    value = F.when(digits_ok, text.try_cast("bigint"))
-    return F.when((value >= 0) & (value <= MAX_ID), value)
+    value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return let(value, lambda v: F.when((v >= 0) & (v <= MAX_ID), v))
 
 
 def parse_rating(text: Column) -> Column:
     """Finite DOUBLE from already stripped decimal text, else NULL."""
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return let(value, lambda v: F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v))
 
 
 def id_in_range(c: Column) -> Column:

@@ -39,7 +39,8 @@ DRAFT_PARAMS = AlsParams(max_iter=5, reg_param=0.01)
 
 
 def _blocks(spark: SparkSession, params: AlsParams) -> int:
-    return params.blocks or max(10, spark.sparkContext.defaultParallelism)
+    """User and movie block count: one block per core, so each ALS stage runs in one wave."""
+    return params.blocks or max(2, spark.sparkContext.defaultParallelism)
 
 
 def fit_als(spark: SparkSession, train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:

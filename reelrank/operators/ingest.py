@@ -56,16 +56,16 @@ def rejection_counts(produced: DataFrame, source: str, reason_col: str) -> DataF
 class RatingsStore:
     """The stored ratings table: a base export plus appended batches.
 
-    The base folder holds the validated export; appended rows live in a
+    The base is the stored, validated export; appended rows live in a
     separate folder and carry their batch key, so the key columns double as
     the record of applied items: appending skips keys already stored, and a
     rerun adds nothing.  Each append is one Parquet write, committed as a
     whole by Spark's job commit, so a failed run leaves no partial batch.
     """
 
-    def __init__(self, spark: SparkSession, base_path: str, appended_path: str):
+    def __init__(self, spark: SparkSession, base: DataFrame, appended_path: str):
         self.spark = spark
-        self.base_path = base_path
+        self.base = base.select("user_id", "movie_id", "rating")
         self.appended_path = appended_path
 
     def appended(self) -> DataFrame | None:
@@ -79,11 +79,10 @@ class RatingsStore:
 
     def table(self) -> DataFrame:
         """All stored rows as (user_id, movie_id, rating)."""
-        base = self.spark.read.parquet(self.base_path).select("user_id", "movie_id", "rating")
         extra = self.appended()
         if extra is None:
-            return base
-        return base.unionByName(extra.select("user_id", "movie_id", "rating"))
+            return self.base
+        return self.base.unionByName(extra.select("user_id", "movie_id", "rating"))
 
     def append(self, batch: DataFrame) -> int:
         """Append the batch rows whose key is not stored yet; returns the number added."""

@@ -166,7 +166,7 @@ def form_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_upload_lines(tables.rating_uploads(spark, data_dir))
+    return parse_upload_lines(tables.spread(tables.rating_uploads(spark, data_dir)))
 
 
 def json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def appended_store(spark: SparkSession, data_dir: str, job: str) -> ingest.Ratin
     out = new_workspace(spark, job)
     sinks.write_table(validate.valid_ratings(tables.ratings(spark, data_dir)).select("user_id", "movie_id", "rating"),
                       f"{out}/base")
-    store = ingest.RatingsStore(spark, f"{out}/base", f"{out}/appended")
+    store = ingest.RatingsStore(spark, spark.read.parquet(f"{out}/base"), f"{out}/appended")
     store.append(new_ratings(spark, data_dir))
     return store
 

@@ -36,6 +36,13 @@ _RETRAINED: dict[tuple, tuple] = {}
 TOP_K = 10
 
 
+def forget_built() -> None:
+    """Forget the recommenders built so far in this process (their folders stay on disk),
+    so the next job builds afresh."""
+    _BUILT.clear()
+    _RETRAINED.clear()
+
+
 def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *extra)
 
@@ -303,6 +310,7 @@ def resume_form_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = tables.rating_forms(spark, data_dir)
     cutoff = F.timestamp_seconds(F.lit(int(RESUME_CUTOFF.timestamp())))
     before = forms.where(F.col("submitted_at") < cutoff)
-    ingest_forms_run(spark, before, start, f"{out}/state", RatingsStore(spark, f"{out}/base", f"{out}/appended"))
-    ingest_forms_run(spark, forms, start, f"{out}/state", RatingsStore(spark, f"{out}/base", f"{out}/appended"))
+    base = spark.read.parquet(f"{out}/base")
+    ingest_forms_run(spark, before, start, f"{out}/state", RatingsStore(spark, base, f"{out}/appended"))
+    ingest_forms_run(spark, forms, start, f"{out}/state", RatingsStore(spark, base, f"{out}/appended"))
     return spark.read.parquet(f"{out}/state/assigned")

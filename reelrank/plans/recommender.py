@@ -2,11 +2,10 @@
 
 A built recommender is a folder:
 
-``ratings/``       every export row with ``reason`` and ``is_train``, partitioned by ``status``
+``ratings/``       every export row with ``reason``, ``status`` and ``is_train``
                    (``valid`` rows are the training input, ``rejected`` rows the quarantine)
 ``popular/``       the most-rated list
-``model/als``      the fitted MLlib model (``ALSModel.save``)
-``model/factors``  its user and movie factor tables
+``model/``        the fitted MLlib model (``ALSModel.save``: metadata and factor tables)
 ``state/``         the highest user id
 ``metrics/``       one row of counts and the held-out RMSE
 ``appended/``      ratings appended later, each with its batch key
@@ -29,7 +28,6 @@ from reelrank.operators.factors import FactorModel
 from reelrank.operators.ingest import RatingsStore
 from reelrank.operators.scoring import evaluate_rmse
 from reelrank.operators.split import TRAIN_PCT, train_test_split
-from reelrank.operators.users import max_user_id
 from reelrank.operators.validate import rating_reason
 
 
@@ -54,16 +52,16 @@ class Recommender:
         return self.labelled().where(F.col("status") == "rejected").drop("status", "is_train")
 
     def store(self) -> RatingsStore:
-        return RatingsStore(self.spark, f"{self.path}/ratings/status=valid", f"{self.path}/appended")
+        return RatingsStore(self.spark, self.split(), f"{self.path}/appended")
 
     def popular(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/popular")
 
     def model(self) -> FactorModel:
-        return FactorModel.load(self.spark, f"{self.path}/model/factors", self.params.rank)
+        return FactorModel.from_als(self.als_model())
 
     def als_model(self) -> ALSModel:
-        return ALSModel.load(f"{self.path}/model/als")
+        return ALSModel.load(f"{self.path}/model")
 
     def metrics(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/metrics")
@@ -79,11 +77,9 @@ class Recommender:
 
 
 def save_model(model: ALSModel, path: str) -> FactorModel:
-    """Save the MLlib model and its factor tables under ``path``; returns the stored factors."""
-    model.write().overwrite().save(f"{path}/als")
-    factors = FactorModel.from_als(model)
-    factors.save(f"{path}/factors")
-    return FactorModel.load(model.userFactors.sparkSession, f"{path}/factors", model.rank)
+    """Save the MLlib model at ``path``; returns the factors read back from storage."""
+    model.write().overwrite().save(path)
+    return FactorModel.from_als(ALSModel.load(path))
 
 
 def fit_and_save(spark: SparkSession, train: DataFrame, path: str, params: AlsParams) -> FactorModel:
@@ -103,7 +99,7 @@ def build_recommender(spark: SparkSession, movies: DataFrame, ratings: DataFrame
                 .withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))))
     labelled = train_test_split(labelled, train_pct).withColumn(
         "is_train", F.when(F.col("status") == "valid", F.col("is_train")))
-    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{path}/ratings")
+    labelled.write.mode("overwrite").parquet(f"{path}/ratings")
     rec = Recommender(spark, path, movies, params)
 
     stored = rec.labelled()
@@ -112,19 +108,22 @@ def build_recommender(spark: SparkSession, movies: DataFrame, ratings: DataFrame
     popular = top_by_count(titled, POPULAR_SIZE).select(F.col("rank").cast("int").alias("rank"),
                                                          "movie_id", "title", "n_ratings")
     popular.write.mode("overwrite").parquet(f"{path}/popular")
-    max_user_id(stored).write.mode("overwrite").parquet(f"{path}/state/max_user_id")
-
-    split = rec.split()
-    model = fit_and_save(spark, split.where("is_train"), f"{path}/model", params)
-    evaluation = evaluate_rmse(model, split.where(~F.col("is_train")))
     profile = stored.agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count(F.when(F.col("status") == "valid", 1)).alias("n_valid"),
         F.count(F.when(F.col("status") == "rejected", 1)).alias("n_rejected"),
         F.count(F.when(F.col("is_train") == F.lit(True), 1)).alias("n_train"),
         F.count(F.when(F.col("is_train") == F.lit(False), 1)).alias("n_test"),
+        F.coalesce(F.max("user_id"), F.lit(0)).cast("bigint").alias("max_user_id"),
     )
-    metrics = (movie_count(movies).crossJoin(profile).crossJoin(rec.max_user_id()).crossJoin(evaluation)
+    profile.write.mode("overwrite").parquet(f"{path}/state/profile")
+    profile = spark.read.parquet(f"{path}/state/profile")
+    profile.select("max_user_id").write.mode("overwrite").parquet(f"{path}/state/max_user_id")
+
+    split = rec.split()
+    model = fit_and_save(spark, split.where("is_train"), f"{path}/model", params)
+    evaluation = evaluate_rmse(model, split.where(~F.col("is_train")))
+    metrics = (movie_count(movies).crossJoin(profile).crossJoin(evaluation)
                .select(*[F.col(c).cast("bigint").alias(c) for c in
                          ("n_movies", "n_ratings", "n_valid", "n_rejected", "n_train", "n_test", "max_user_id",
                           "n_scored")], F.col("rmse").cast("double")))
@@ -151,7 +150,7 @@ def retrain_with(spark: SparkSession, rec: Recommender, batch: DataFrame, path:
     nothing was added the previous model is kept and no fit runs.
     """
     params = params or rec.params
-    store = RatingsStore(spark, f"{rec.path}/ratings/status=valid", f"{path}/appended")
+    store = RatingsStore(spark, rec.split(), f"{path}/appended")
     n_added = store.append(batch)
     combined = train_test_split(store.table().where(rating_reason().isNull()))
     combined.write.mode("overwrite").parquet(f"{path}/ratings")

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.parsing import parse_id, parse_rating, strip_ws
+from reelrank.functions.parsing import let, parse_id, parse_rating, strip_ws
 
 ERR_BAD_MOVIE = "bad_movie_id"
 ERR_BAD_RATING = "bad_rating"
 
 
+def parse_triple(fields: Column, p: Column) -> Column:
+    """The triple starting at position ``p`` as ``struct(triple_no, blank, movie_id, rating, error)``."""
+    value = lambda offset: F.coalesce(F.get(fields, p + offset).getField("value"), F.lit(""))
+
+    def result(m, r):
+        error = F.when(m.isNull(), F.lit(ERR_BAD_MOVIE)).when(r.isNull(), F.lit(ERR_BAD_RATING))
+        return let(error, lambda e: F.struct(
+            (p / 3).cast("int").alias("triple_no"), (F.length(strip_ws(value(0))) == 0).alias("blank"),
+            F.when(e.isNull(), m).alias("movie_id"), F.when(e.isNull(), r).alias("rating"), e.alias("error")))
+    return let(parse_id(strip_ws(value(1))), lambda m: let(parse_rating(strip_ws(value(2))), lambda r: result(m, r)))
+
+
 def parse_form_triples(forms: DataFrame, user_col: str = "user_id") -> DataFrame:
     """One row per filled triple of every form.
 
@@ -24,19 +36,8 @@ def parse_form_triples(forms: DataFrame, user_col: str = "user_id") -> DataFrame
     triple_no, user_id, movie_id, rating, error.
     """
     n = F.size("fields")
-    starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3, F.lit(3)))
-    triples = forms.select("form_id", F.col(user_col).cast("bigint").alias("user_id"), "fields",
-                           F.explode(starts).alias("p"))
-    value = lambda offset: F.get(F.col("fields"), F.col("p") + offset).getField("value")
-    kept = (triples
-            .withColumn("title", strip_ws(F.coalesce(value(0), F.lit(""))))
-            .where(F.length("title") > 0)
-            .withColumn("_movie", parse_id(strip_ws(F.coalesce(value(1), F.lit("")))))
-            .withColumn("_rating", parse_rating(strip_ws(F.coalesce(value(2), F.lit(""))))))
-    error = (F.when(F.col("_movie").isNull(), F.lit(ERR_BAD_MOVIE))
-             .when(F.col("_rating").isNull(), F.lit(ERR_BAD_RATING)))
-    return (kept.withColumn("error", error)
-            .select("form_id", (F.col("p") / 3).cast("int").alias("triple_no"), "user_id",
-                    F.when(F.col("error").isNull(), F.col("_movie")).alias("movie_id"),
-                    F.when(F.col("error").isNull(), F.col("_rating")).alias("rating"),
-                    "error"))
+    starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3, F.lit(3))).otherwise(F.array().cast("array<int>"))
+    triples = F.transform(starts, lambda p: parse_triple(F.col("fields"), p))
+    return (forms.select("form_id", F.col(user_col).cast("bigint").alias("user_id"), F.inline(triples))
+            .where(~F.col("blank"))
+            .select("form_id", "triple_no", "user_id", "movie_id", "rating", "error"))

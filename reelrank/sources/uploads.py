@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.parsing import parse_id, parse_rating, strip_ws
+from reelrank.functions.parsing import let, parse_id, parse_rating, strip_ws
 
 ERR_MISSING_FIELD = "missing_field"
 ERR_BAD_MOVIE = "bad_movie_id"
 ERR_BAD_RATING = "bad_rating"
 
 
+def parse_line(raw: Column, line_no: Column) -> Column:
+    """One body line as ``struct(line_no, blank, movie_id, rating, error)``.
+
+    Every intermediate value (the stripped line, its fields, the parsed
+    numbers) is bound once, so each regular expression runs once per line.
+    """
+    def with_fields(line):
+        def with_values(f):
+            def result(m, r):
+                error = (F.when(F.size(f) < 2, F.lit(ERR_MISSING_FIELD))
+                         .when(m.isNull(), F.lit(ERR_BAD_MOVIE))
+                         .when(r.isNull(), F.lit(ERR_BAD_RATING)))
+                return let(error, lambda e: F.struct(
+                    line_no.cast("int").alias("line_no"), (F.length(line) == 0).alias("blank"),
+                    F.when(e.isNull(), m).alias("movie_id"), F.when(e.isNull(), r).alias("rating"),
+                    e.alias("error")))
+            return let(parse_id(strip_ws(F.get(f, 0))),
+                       lambda m: let(parse_rating(strip_ws(F.get(f, 1))), lambda r: result(m, r)))
+        return let(F.split(line, ",", -1), with_values)
+    return let(strip_ws(raw), with_fields)
+
+
 def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     """One row per non-empty line of every upload body, with a reason for unusable lines.
 
@@ -20,24 +42,12 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     Field 1 is the movie id and field 2 the rating; further fields are
     ignored.  ``error`` is ``missing_field``, ``bad_movie_id``, ``bad_rating``
     (the first that applies) or NULL; on error the values are NULL.  The rating
-    scale is not checked.  Output: upload_id, line_no, user_id, movie_id,
-    rating, error.
+    scale is not checked.  Lines are parsed inside an array transform and then
+    exploded, so filters on the result never re-run the parsing.  Output:
+    upload_id, line_no, user_id, movie_id, rating, error.
     """
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    lines = (uploads.select("upload_id", "user_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "raw"))
-             .select("upload_id", "user_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-                     strip_ws(F.col("raw")).alias("line"))
-             .where(F.length("line") > 0))
-    fields = F.split(F.col("line"), ",", -1)
-    parsed = (lines
-              .withColumn("n_fields", F.size(fields))
-              .withColumn("_movie", parse_id(strip_ws(F.get(fields, 0))))
-              .withColumn("_rating", parse_rating(strip_ws(F.get(fields, 1)))))
-    error = (F.when(F.col("n_fields") < 2, F.lit(ERR_MISSING_FIELD))
-             .when(F.col("_movie").isNull(), F.lit(ERR_BAD_MOVIE))
-             .when(F.col("_rating").isNull(), F.lit(ERR_BAD_RATING)))
-    return (parsed.withColumn("error", error)
-            .select("upload_id", "line_no", F.col("user_id").cast("bigint").alias("user_id"),
-                    F.when(F.col("error").isNull(), F.col("_movie")).alias("movie_id"),
-                    F.when(F.col("error").isNull(), F.col("_rating")).alias("rating"),
-                    "error"))
+    parsed = F.transform(F.split(body, "\n", -1), lambda raw, i: parse_line(raw, i + 1))
+    return (uploads.select("upload_id", F.col("user_id").cast("bigint").alias("user_id"), F.inline(parsed))
+            .where(~F.col("blank"))
+            .select("upload_id", "line_no", "user_id", "movie_id", "rating", "error"))

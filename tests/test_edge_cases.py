@@ -133,7 +133,7 @@ def test_popularity_ties_and_orphans(spark):
 def test_append_is_exactly_once(spark, tmp_path):
     base = spark.createDataFrame([(1, 1, 4.0), (1, 1, 4.0)], "user_id bigint, movie_id bigint, rating double")
     base.write.parquet(str(tmp_path / "base"))
-    store = RatingsStore(spark, str(tmp_path / "base"), str(tmp_path / "appended"))
+    store = RatingsStore(spark, spark.read.parquet(str(tmp_path / "base")), str(tmp_path / "appended"))
     form_rows = spark.createDataFrame([(10, 0, 900, 3, 5.0, None), (10, 1, 900, 3, 2.0, None), (11, 0, 901, 4, 1.0, "bad_rating")],
                                       "form_id bigint, triple_no int, user_id bigint, movie_id bigint, rating double, error string")
     batch = collect_new_ratings(form_rows=form_rows)

@@ -199,11 +199,10 @@ def collect_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appended_store(spark: SparkSession, data_dir: str, job: str) -> ingest.RatingsStore:
-    """A store holding the valid export with the new-ratings batch appended."""
+    """A store over the valid export (read in place) with the new-ratings batch appended."""
     out = new_workspace(spark, job)
-    sinks.write_table(validate.valid_ratings(tables.ratings(spark, data_dir)).select("user_id", "movie_id", "rating"),
-                      f"{out}/base")
-    store = ingest.RatingsStore(spark, spark.read.parquet(f"{out}/base"), f"{out}/appended")
+    base = validate.valid_ratings(tables.ratings(spark, data_dir))
+    store = ingest.RatingsStore(spark, base, f"{out}/appended")
     store.append(new_ratings(spark, data_dir))
     return store
 

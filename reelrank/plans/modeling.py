@@ -305,12 +305,11 @@ def resume_form_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelrank.plans.resumable import ingest_forms_run
     out = new_workspace(spark, "resume_form_ingest")
     ratings = tables.ratings(spark, data_dir)
-    sinks.write_table(valid_ratings(ratings).select("user_id", "movie_id", "rating"), f"{out}/base")
     start = users.max_user_id(ratings)
     forms = tables.rating_forms(spark, data_dir)
     cutoff = F.timestamp_seconds(F.lit(int(RESUME_CUTOFF.timestamp())))
     before = forms.where(F.col("submitted_at") < cutoff)
-    base = spark.read.parquet(f"{out}/base")
+    base = valid_ratings(ratings)
     ingest_forms_run(spark, before, start, f"{out}/state", RatingsStore(spark, base, f"{out}/appended"))
     ingest_forms_run(spark, forms, start, f"{out}/state", RatingsStore(spark, base, f"{out}/appended"))
     return spark.read.parquet(f"{out}/state/assigned")

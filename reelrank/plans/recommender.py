@@ -152,9 +152,9 @@ def retrain_with(spark: SparkSession, rec: Recommender, batch: DataFrame, path:
     params = params or rec.params
     store = RatingsStore(spark, rec.split(), f"{path}/appended")
     n_added = store.append(batch)
+    # The stored base plus the appended folder, labelled on the fly: the split is a pure
+    # function of the pair, so nothing of the (large) base table is rewritten.
     combined = train_test_split(store.table().where(rating_reason().isNull()))
-    combined.write.mode("overwrite").parquet(f"{path}/ratings")
-    combined = spark.read.parquet(f"{path}/ratings")
     if n_added == 0:
         return Retrained(combined, rec.model(), 0, path)
     model = fit_and_save(spark, combined.where("is_train"), f"{path}/model", params)

@@ -85,3 +85,68 @@ def test_recommendations_are_ranked_and_exact(spark, small_dir, built):
     for _, g in recs.groupby("request_id"):
         g = g.sort_values("rank")
         assert (np.diff(g.score.to_numpy()) <= 1e-12).all()
+
+
+def _factors(model):
+    users = {r.user_id: np.array(r.features, dtype=float) for r in model.users.collect()}
+    movies = {r.movie_id: np.array(r.features, dtype=float) for r in model.movies.collect()}
+    return users, movies
+
+
+def test_top_k_lists_are_exact(spark, small_dir, built):
+    users, movies = _factors(built.model())
+    rows = modeling.recommend_top_k(spark, small_dir).collect()
+    asked = {r.user_id for r in spark.read.parquet(f"{small_dir}/top_requests.parquet").select("user_id").collect()}
+    assert {r.user_id for r in rows} == asked & set(users)
+    for r in rows:
+        recs = r.recommendations
+        assert len(recs) == min(10, len(movies))
+        assert len({e.movie_id for e in recs}) == len(recs)
+        scores = [float(users[r.user_id] @ movies[e.movie_id]) for e in recs]
+        assert all(abs(s - e.score) < 1e-5 for s, e in zip(scores, recs))
+        assert all(a >= b - 1e-9 for a, b in zip(scores, scores[1:]))
+        best_unlisted = max((float(users[r.user_id] @ v) for m, v in movies.items()
+                             if m not in {e.movie_id for e in recs}), default=-np.inf)
+        assert best_unlisted <= scores[-1] + 1e-9
+
+
+def test_all_users_get_lists(spark, small_dir, built):
+    users, movies = _factors(built.model())
+    lists = modeling.recommend_all_users(spark, small_dir).toPandas()
+    assert set(lists.user_id) == set(users)
+    assert (lists.groupby("user_id").size() == min(10, len(movies))).all()
+
+
+def test_keep_cold_nulls_exactly_on_cold_requests(spark, small_dir):
+    kept = {r.request_id: r.prediction for r in modeling.predict_keep_cold(spark, small_dir).collect()}
+    cold = {r.request_id: r.is_cold for r in jobs.cold_start_requests(spark, small_dir).collect()}
+    assert set(kept) == set(cold)
+    for rid, is_cold in cold.items():
+        assert (kept[rid] is None) == is_cold
+        if not is_cold:
+            assert np.isfinite(kept[rid])
+
+
+def test_requested_pairs_agree_with_cold_flags(spark, small_dir):
+    answers = {r.request_id: r for r in modeling.predict_requested_pairs(spark, small_dir).collect()}
+    cold = {r.request_id: r.is_cold for r in jobs.cold_start_requests(spark, small_dir).collect()}
+    assert {k: v.is_cold for k, v in answers.items()} == cold
+    assert all(v.prediction == -1.0 for v in answers.values() if v.is_cold)
+
+
+def test_retrain_counts_add_up(spark, small_dir):
+    valid = jobs.train_test_split(spark, small_dir).count()
+    for name in ("retrain_from_forms", "retrain_from_uploads", "retrain_from_payloads"):
+        row = getattr(modeling, name)(spark, small_dir).first()
+        assert row.n_ratings == valid + row.n_added, name
+        assert row.n_train + row.n_test == row.n_ratings, name
+        assert row.rmse is not None and row.rmse > 0, name
+
+
+def test_training_on_all_ratings_covers_everyone(spark, small_dir):
+    factors = modeling.train_on_all_ratings(spark, small_dir)
+    valid = jobs.train_test_split(spark, small_dir)
+    got_users = {r.id for r in factors.where("side = 'user'").collect()}
+    got_movies = {r.id for r in factors.where("side = 'movie'").collect()}
+    assert got_users == {r.user_id for r in valid.select("user_id").distinct().collect()}
+    assert got_movies == {r.movie_id for r in valid.select("movie_id").distinct().collect()}

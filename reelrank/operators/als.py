@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.functions.scalars import value_of
 from reelrank.functions.vectors import RANK, dot
 from reelrank.operators.factors import FactorModel
 
@@ -125,7 +126,6 @@ def regularised_loss(ratings: DataFrame, model: FactorModel, reg: float) -> Data
     def penalty(side: DataFrame, key: str, col: str, name: str) -> DataFrame:
         n = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         return side.join(n, key).agg(F.coalesce(F.sum(F.col("n") * dot(col, col)), F.lit(0.0)).alias(name))
-    pu = penalty(u, "user_id", "uf", "pu")
-    pm = penalty(m, "movie_id", "mf", "pm")
-    return err.crossJoin(pu).crossJoin(pm).select(
-        (F.col("e") + F.lit(reg) * (F.col("pu") + F.col("pm"))).alias("loss"))
+    pu = value_of(penalty(u, "user_id", "uf", "pu"), "pu")
+    pm = value_of(penalty(m, "movie_id", "mf", "pm"), "pm")
+    return err.select((F.col("e") + F.lit(reg) * (pu + pm)).alias("loss"))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.scalars import value_of
+
 #: Relative standard error of the distinct-user sketch.
 DISTINCT_RSD = 0.005
 #: Relative standard error of the per-movie distinct-rater sketches.
@@ -66,8 +68,7 @@ def frequent_movies(ratings: DataFrame, k: int = FREQUENT_COUNTERS) -> DataFrame
     summed = partial.groupBy("movie_id").agg(F.sum("c").alias("c"))
     kth = (summed.orderBy(F.col("c").desc()).limit(k + 1)
            .agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut")))
-    return (summed.crossJoin(F.broadcast(kth))
-            .select("movie_id", (F.col("c") - F.col("cut")).alias("c"))
+    return (summed.select("movie_id", (F.col("c") - value_of(kth, "cut")).alias("c"))
             .where(F.col("c") > 0))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import bucket
+from reelrank.functions.scalars import value_of
 
 #: Length of the most-rated list offered for rating.
 POPULAR_SIZE = 200
@@ -88,12 +89,12 @@ def pick_movie_to_rate(popular: DataFrame, forms: DataFrame, pct: int = PICK_PCT
     Each entry of the list qualifies with probability ``pct``/100 independently,
     so the top of the list is favoured; with no qualifying entry the rank-1
     movie is offered.  The list (bounded by its fixed length) is attached to every
-    form as one array through a one-row broadcast, then filtered with array
-    functions inside the JVM.
+    form as one array, computed once as a scalar subquery, then filtered with
+    array functions inside the JVM.
     """
     entries = popular.select(F.struct("rank", "movie_id", "title").alias("e"))
     as_array = entries.agg(F.array_sort(F.collect_list("e")).alias("entries"))
-    picked = (forms.select("form_id").crossJoin(F.broadcast(as_array))
+    picked = (forms.select("form_id").withColumn("entries", value_of(as_array, "entries"))
               .withColumn("hits", F.filter("entries", lambda e: bucket(F.col("form_id"), e["movie_id"]) < pct))
               .withColumn("pick", F.coalesce(F.get(F.col("hits"), 0), F.get(F.col("entries"), 0))))
     return (picked.where(F.col("pick").isNotNull())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.scalars import value_of
+
 SOURCE_FORM = "form"
 SOURCE_UPLOAD = "upload"
 SOURCE_JSON = "json"
@@ -45,12 +47,11 @@ def collect_new_ratings(form_rows: DataFrame | None = None, upload_rows: DataFra
 
 def rejection_counts(produced: DataFrame, source: str, reason_col: str) -> DataFrame:
     """Per reason: rows rejected for it and the share of all rows the source produced."""
-    totals = produced.agg(F.count(F.lit(1)).alias("n_total"))
+    total = value_of(produced.agg(F.count(F.lit(1)).alias("n_total")), "n_total")
     by_reason = (produced.where(F.col(reason_col).isNotNull())
                  .groupBy(F.col(reason_col).alias("reason")).agg(F.count(F.lit(1)).alias("n_rows")))
-    return (by_reason.crossJoin(F.broadcast(totals))
-            .select(F.lit(source).alias("source"), "reason", F.col("n_rows").cast("bigint").alias("n_rows"),
-                    (F.col("n_rows") / F.col("n_total")).cast("double").alias("share")))
+    return by_reason.select(F.lit(source).alias("source"), "reason", F.col("n_rows").cast("bigint").alias("n_rows"),
+                            (F.col("n_rows") / total).cast("double").alias("share"))
 
 
 class RatingsStore:

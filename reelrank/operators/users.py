@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.scalars import value_of
+
 
 def distinct_users(ratings: DataFrame) -> DataFrame:
     """Every non-null user id occurring in ``ratings``, once."""
@@ -23,11 +25,10 @@ def user_known(requests: DataFrame, max_id: DataFrame) -> DataFrame:
     """``is_known``: the request's user id is not null and at most the highest id.
 
     This is deliberately not a membership test: any id up to the maximum counts.
-    ``max_id`` is a one-row table, attached by broadcast.
+    ``max_id`` is a one-row table, read once as a scalar subquery.
     """
-    return (requests.crossJoin(F.broadcast(max_id.select("max_user_id")))
-            .withColumn("is_known", F.coalesce(F.col("user_id") <= F.col("max_user_id"), F.lit(False)))
-            .drop("max_user_id"))
+    highest = value_of(max_id, "max_user_id")
+    return requests.withColumn("is_known", F.coalesce(F.col("user_id") <= highest, F.lit(False)))
 
 
 def user_rating_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def allocate_user_ids(spark: SparkSession, requests: DataFrame, start_max: DataF
     ``is_new``, and one row holding the highest id after the last request.
     """
     nblocks = blocks or max(1, spark.sparkContext.defaultParallelism)
-    h0 = start_max.select(F.col("max_user_id").alias("h0"))
+    h0 = value_of(start_max, "max_user_id")
     ordered = (requests.select(key, "user_id", *[c for c in order_cols if c != key])
                .repartitionByRange(nblocks, *order_cols)
                .withColumn("block", F.spark_partition_id())
@@ -76,20 +77,19 @@ def allocate_user_ids(spark: SparkSession, requests: DataFrame, start_max: DataF
                .withColumn("c_before", F.coalesce(F.sum("c_tot").over(prev_blocks), F.lit(0)).cast("bigint"))
                .withColumn("m_shift", F.col("m_tot") - F.col("c_before"))
                .withColumn("m_before", F.max("m_shift").over(prev_blocks)))
-    joined = (local.join(F.broadcast(summary.select("block", "c_before", "m_before")), "block")
-              .crossJoin(F.broadcast(h0)))
+    joined = local.join(F.broadcast(summary.select("block", "c_before", "m_before")), "block")
     c_i = F.col("c_before") + F.col("c_local")
     r_i = F.greatest(F.col("m_before"), F.col("m_local") - F.col("c_before"))
     r_prev = F.greatest(F.col("m_before"), F.col("m_local_prev") - F.col("c_before"))
-    h_i = c_i + F.greatest(F.col("h0"), r_i)
-    h_prev = (c_i - F.col("anon")) + F.greatest(F.col("h0"), r_prev)
+    h_i = c_i + F.greatest(h0, r_i)
+    h_prev = (c_i - F.col("anon")) + F.greatest(h0, r_prev)
     assigned = joined.select(
         key,
         F.coalesce(F.col("user_id"), h_i).cast("bigint").alias("user_id"),
         (F.col("user_id").isNull() | (F.col("user_id") > h_prev)).alias("is_new"),
     )
     totals = summary.agg(F.sum("c_tot").alias("c_all"), F.max("m_shift").alias("m_all"))
-    final_max = totals.crossJoin(h0).select(
-        (F.coalesce(F.col("c_all"), F.lit(0)) + F.greatest(F.col("h0"), F.col("m_all"))).cast("bigint")
+    final_max = totals.select(
+        (F.coalesce(F.col("c_all"), F.lit(0)) + F.greatest(h0, F.col("m_all"))).cast("bigint")
         .alias("max_user_id"))
     return assigned, final_max

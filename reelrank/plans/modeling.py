@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.scalars import columns_of, value_of
 from reelrank.operators import users
 from reelrank.operators.als import DRAFT_PARAMS, AlsParams, solve_side
 from reelrank.operators.catalog import movie_count
@@ -153,7 +154,7 @@ def _retrain_counts(retrained: Retrained) -> DataFrame:
     counts = combined.agg(F.count(F.lit(1)).alias("n_ratings"),
                           F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
                           F.count(F.when(~F.col("is_train"), 1)).alias("n_test"))
-    return counts.crossJoin(evaluation)
+    return counts.select("*", *columns_of(evaluation))
 
 
 def forms_retrained(spark: SparkSession, data_dir: str) -> tuple[Recommender, Retrained, DataFrame, DataFrame]:
@@ -180,8 +181,8 @@ def retrain_from_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     rec, retrained, assigned, final_max = forms_retrained(spark, data_dir)
     forms = assigned.agg(F.count(F.lit(1)).alias("n_forms"),
                          F.count(F.when(F.col("is_new"), 1)).alias("n_new_users"))
-    added = spark.range(1).select(F.lit(retrained.n_added).cast("bigint").alias("n_added"))
-    summary = forms.crossJoin(added).crossJoin(_retrain_counts(retrained)).crossJoin(final_max)
+    summary = forms.select("*", F.lit(retrained.n_added).cast("bigint").alias("n_added"),
+                           *columns_of(_retrain_counts(retrained)), *columns_of(final_max))
     return summary.select(*[F.col(c).cast("bigint") for c in
                             ("n_forms", "n_new_users", "n_added", "n_ratings", "n_train", "n_test",
                              "max_user_id", "n_scored")], F.col("rmse").cast("double"))
@@ -194,14 +195,15 @@ def retrain_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = tables.rating_uploads(spark, data_dir)
     rows = sinks.persist_table(spark, jobs.upload_rows(spark, data_dir), f"{out}/lines")
     sinks.write_table(rows.where(F.col("error").isNotNull()), f"{out}/quarantine")
-    new_max = (rec.max_user_id().crossJoin(uploads.agg(F.max("user_id").alias("m")))
-               .select(F.greatest("max_user_id", "m").cast("bigint").alias("max_user_id")))
+    new_max = rec.max_user_id().select(
+        F.greatest("max_user_id", value_of(uploads.agg(F.max("user_id").alias("m")), "m")).cast("bigint")
+        .alias("max_user_id"))
     sinks.write_table(new_max, f"{out}/state/max_user_id")
     retrained = retrain_with(spark, rec, collect_new_ratings(upload_rows=rows), out)
     refresh_popular(spark, rec.movies, retrained.combined, f"{out}/popular")
-    summary = (uploads.agg(F.count(F.lit(1)).alias("n_uploads"))
-               .crossJoin(spark.range(1).select(F.lit(retrained.n_added).cast("bigint").alias("n_added")))
-               .crossJoin(_retrain_counts(retrained)).crossJoin(spark.read.parquet(f"{out}/state/max_user_id")))
+    summary = uploads.agg(F.count(F.lit(1)).alias("n_uploads")).select(
+        "*", F.lit(retrained.n_added).cast("bigint").alias("n_added"), *columns_of(_retrain_counts(retrained)),
+        *columns_of(spark.read.parquet(f"{out}/state/max_user_id")))
     return summary.select(*[F.col(c).cast("bigint") for c in
                             ("n_uploads", "n_added", "n_ratings", "n_train", "n_test", "max_user_id", "n_scored")],
                           F.col("rmse").cast("double"))
@@ -215,8 +217,8 @@ def retrain_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(rows.where(F.col("error").isNotNull()), f"{out}/quarantine")
     retrained = retrain_with(spark, rec, collect_new_ratings(json_rows=rows), out)
     payloads = tables.rating_payloads(spark, data_dir).agg(F.count_distinct("payload_id").alias("n_payloads"))
-    summary = (payloads.crossJoin(spark.range(1).select(F.lit(retrained.n_added).cast("bigint").alias("n_added")))
-               .crossJoin(_retrain_counts(retrained)))
+    summary = payloads.select("*", F.lit(retrained.n_added).cast("bigint").alias("n_added"),
+                              *columns_of(_retrain_counts(retrained)))
     return summary.select(*[F.col(c).cast("bigint") for c in
                             ("n_payloads", "n_added", "n_ratings", "n_train", "n_test", "n_scored")],
                           F.col("rmse").cast("double"))

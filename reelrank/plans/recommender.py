@@ -22,6 +22,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.scalars import columns_of
 from reelrank.operators.als import AlsParams, fit_als
 from reelrank.operators.catalog import POPULAR_SIZE, movie_count, top_by_count
 from reelrank.operators.factors import FactorModel
@@ -123,7 +124,7 @@ def build_recommender(spark: SparkSession, movies: DataFrame, ratings: DataFrame
     split = rec.split()
     model = fit_and_save(spark, split.where("is_train"), f"{path}/model", params)
     evaluation = evaluate_rmse(model, split.where(~F.col("is_train")))
-    metrics = (movie_count(movies).crossJoin(profile).crossJoin(evaluation)
+    metrics = (profile.select(*columns_of(movie_count(movies)), *profile.columns, *columns_of(evaluation))
                .select(*[F.col(c).cast("bigint").alias(c) for c in
                          ("n_movies", "n_ratings", "n_valid", "n_rejected", "n_train", "n_test", "max_user_id",
                           "n_scored")], F.col("rmse").cast("double")))

@@ -72,10 +72,12 @@ def lookup_movies(movies: DataFrame, ids: DataFrame) -> DataFrame:
     """Catalogue rows for the distinct ``movie_id`` values of ``ids``.
 
     A left-semi join returns each catalogue row at most once however often it
-    is requested, and unknown ids give nothing.
+    is requested, and unknown ids give nothing.  The requested ids are made
+    distinct first; that aggregation combines per partition, so an id asked
+    for millions of times reaches the join as one row.
     """
-    return movies.join(ids.select("movie_id"), "movie_id", "left_semi") \
-        .select("movie_id", "title", "genres")
+    wanted = ids.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+    return movies.join(wanted, "movie_id", "left_semi").select("movie_id", "title", "genres")
 
 
 def sample_catalog(movies: DataFrame, pct: int = 1) -> DataFrame:

@@ -32,9 +32,13 @@ def user_known(requests: DataFrame, max_id: DataFrame) -> DataFrame:
 
 
 def user_rating_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Every stored rating of the distinct users in ``users`` (a semi join)."""
-    return (ratings.join(users.select("user_id").where(F.col("user_id").isNotNull()), "user_id", "left_semi")
-            .select("user_id", "movie_id", "rating"))
+    """Every stored rating of the distinct users in ``users`` (a semi join).
+
+    The user list is made distinct first (combined per partition), so a user
+    who asked many times reaches the join as one row.
+    """
+    wanted = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return ratings.join(wanted, "user_id", "left_semi").select("user_id", "movie_id", "rating")
 
 
 def allocate_user_ids(spark: SparkSession, requests: DataFrame, start_max: DataFrame,

@@ -70,12 +70,14 @@ def lookup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored rating of the users who asked for recommendations.
 
-    The records are also written as JSON lines, clustered so that each user's
-    rows are contiguous in one file.
+    The records are also written as JSON lines grouped by user: a global sort
+    on (user, movie) keeps each user's records contiguous across the output
+    files, while its range partitioning splits a very active user over
+    several files instead of one task.
     """
     history = users.user_rating_history(tables.ratings(spark, data_dir), tables.top_requests(spark, data_dir))
     out = new_workspace(spark, "user_rating_history")
-    sinks.write_json_lines(history.repartition("user_id").sortWithinPartitions("user_id"), f"{out}/records")
+    sinks.write_json_lines(history.orderBy("user_id", "movie_id"), f"{out}/records")
     return history
 
 

@@ -1,7 +1,9 @@
-"""Attaching one-row results (counts, maxima, metrics) to other rows.
+"""One-row results: attaching them to other rows, and assembling summary rows.
 
-A one-row DataFrame is used as a scalar subquery: Catalyst runs it once and
-hands its value to every row, with no join.
+A single value used once in a plan is attached as a scalar subquery: Catalyst
+runs it once and hands it to every row, with no join.  A summary made of
+several one-row aggregates is assembled from their values instead, so each
+aggregate runs exactly once.
 """
 
 from __future__ import annotations
@@ -10,17 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_of(df: DataFrame) -> Column:
-    """The single row of ``df`` as a struct column (a scalar subquery)."""
-    return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("row")).scalar()
-
-
-def columns_of(df: DataFrame) -> list[Column]:
-    """Every column of the one-row ``df``, ready to add to another DataFrame's select."""
-    row = row_of(df)
-    return [row.getField(c).alias(c) for c in df.columns]
-
-
 def value_of(df: DataFrame, column: str) -> Column:
-    """One column of the one-row ``df`` as a scalar."""
+    """One column of the one-row ``df`` as a scalar subquery (use it once per plan)."""
     return df.select(column).scalar()
+
+
+def summary_row(spark, schema: str, *parts) -> DataFrame:
+    """A one-row DataFrame with ``schema`` from dicts and one-row DataFrames.
+
+    Each one-row DataFrame is evaluated once (a single job); later parts
+    override earlier ones on equal names.
+    """
+    values: dict = {}
+    for part in parts:
+        if isinstance(part, DataFrame):
+            row = part.first()
+            values.update(row.asDict() if row is not None else {})
+        else:
+            values.update(part)
+    names = [f.split()[0] for f in schema.split(",")]
+    return spark.createDataFrame([tuple(values.get(n) for n in names)], schema)

@@ -56,11 +56,13 @@ def allocate_user_ids(spark: SparkSession, requests: DataFrame, start_max: DataF
     into ordered blocks, each block scans itself, the small per-block summary
     is scanned once, and its exclusive prefix is broadcast back to the blocks.
 
+    The starting maximum is read once (one small job) and used as a literal.
     Returns ``(assigned, final_max)``: the requests with ``user_id`` and
     ``is_new``, and one row holding the highest id after the last request.
     """
     nblocks = blocks or max(1, spark.sparkContext.defaultParallelism)
-    h0 = value_of(start_max, "max_user_id")
+    start = start_max.select("max_user_id").first()
+    h0 = F.lit(start[0] if start is not None and start[0] is not None else 0).cast("bigint")
     ordered = (requests.select(key, "user_id", *[c for c in order_cols if c != key])
                .repartitionByRange(nblocks, *order_cols)
                .withColumn("block", F.spark_partition_id())

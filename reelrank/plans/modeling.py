@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.scalars import columns_of, value_of
+from reelrank.functions.scalars import summary_row, value_of
 from reelrank.operators import users
 from reelrank.operators.als import DRAFT_PARAMS, AlsParams, solve_side
 from reelrank.operators.catalog import movie_count
@@ -147,14 +147,13 @@ def predict_keep_cold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- retraining ---------------------------------------------------------------
 
-def _retrain_counts(retrained: Retrained) -> DataFrame:
-    model = retrained.model
+def _retrain_counts(retrained: Retrained) -> list[DataFrame]:
+    """One-row counts of the combined table and the held-out evaluation of the refit."""
     combined = retrained.combined
-    evaluation = _evaluate(model, combined.where(~F.col("is_train")))
     counts = combined.agg(F.count(F.lit(1)).alias("n_ratings"),
                           F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
                           F.count(F.when(~F.col("is_train"), 1)).alias("n_test"))
-    return counts.select("*", *columns_of(evaluation))
+    return [counts, _evaluate(retrained.model, combined.where(~F.col("is_train")))]
 
 
 def forms_retrained(spark: SparkSession, data_dir: str) -> tuple[Recommender, Retrained, DataFrame, DataFrame]:
@@ -181,11 +180,9 @@ def retrain_from_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     rec, retrained, assigned, final_max = forms_retrained(spark, data_dir)
     forms = assigned.agg(F.count(F.lit(1)).alias("n_forms"),
                          F.count(F.when(F.col("is_new"), 1)).alias("n_new_users"))
-    summary = forms.select("*", F.lit(retrained.n_added).cast("bigint").alias("n_added"),
-                           *columns_of(_retrain_counts(retrained)), *columns_of(final_max))
-    return summary.select(*[F.col(c).cast("bigint") for c in
-                            ("n_forms", "n_new_users", "n_added", "n_ratings", "n_train", "n_test",
-                             "max_user_id", "n_scored")], F.col("rmse").cast("double"))
+    schema = ("n_forms bigint, n_new_users bigint, n_added bigint, n_ratings bigint, n_train bigint, "
+              "n_test bigint, max_user_id bigint, n_scored bigint, rmse double")
+    return summary_row(spark, schema, forms, {"n_added": retrained.n_added}, *_retrain_counts(retrained), final_max)
 
 
 def retrain_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,12 +198,11 @@ def retrain_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(new_max, f"{out}/state/max_user_id")
     retrained = retrain_with(spark, rec, collect_new_ratings(upload_rows=rows), out)
     refresh_popular(spark, rec.movies, retrained.combined, f"{out}/popular")
-    summary = uploads.agg(F.count(F.lit(1)).alias("n_uploads")).select(
-        "*", F.lit(retrained.n_added).cast("bigint").alias("n_added"), *columns_of(_retrain_counts(retrained)),
-        *columns_of(spark.read.parquet(f"{out}/state/max_user_id")))
-    return summary.select(*[F.col(c).cast("bigint") for c in
-                            ("n_uploads", "n_added", "n_ratings", "n_train", "n_test", "max_user_id", "n_scored")],
-                          F.col("rmse").cast("double"))
+    schema = ("n_uploads bigint, n_added bigint, n_ratings bigint, n_train bigint, n_test bigint, "
+              "max_user_id bigint, n_scored bigint, rmse double")
+    return summary_row(spark, schema, uploads.agg(F.count(F.lit(1)).alias("n_uploads")),
+                       {"n_added": retrained.n_added}, *_retrain_counts(retrained),
+                       spark.read.parquet(f"{out}/state/max_user_id"))
 
 
 def retrain_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,11 +213,9 @@ def retrain_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(rows.where(F.col("error").isNotNull()), f"{out}/quarantine")
     retrained = retrain_with(spark, rec, collect_new_ratings(json_rows=rows), out)
     payloads = tables.rating_payloads(spark, data_dir).agg(F.count_distinct("payload_id").alias("n_payloads"))
-    summary = payloads.select("*", F.lit(retrained.n_added).cast("bigint").alias("n_added"),
-                              *columns_of(_retrain_counts(retrained)))
-    return summary.select(*[F.col(c).cast("bigint") for c in
-                            ("n_payloads", "n_added", "n_ratings", "n_train", "n_test", "n_scored")],
-                          F.col("rmse").cast("double"))
+    schema = ("n_payloads bigint, n_added bigint, n_ratings bigint, n_train bigint, n_test bigint, "
+              "n_scored bigint, rmse double")
+    return summary_row(spark, schema, payloads, {"n_added": retrained.n_added}, *_retrain_counts(retrained))
 
 
 def cold_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.scalars import columns_of
+from reelrank.functions.scalars import summary_row
 from reelrank.operators.als import AlsParams, fit_als
 from reelrank.operators.catalog import POPULAR_SIZE, movie_count, top_by_count
 from reelrank.operators.factors import FactorModel
@@ -32,6 +32,10 @@ from reelrank.operators.split import TRAIN_PCT, train_test_split
 from reelrank.operators.validate import rating_reason
 
 
+METRICS_SCHEMA = ("n_movies bigint, n_ratings bigint, n_valid bigint, n_rejected bigint, n_train bigint, "
+                  "n_test bigint, max_user_id bigint, n_scored bigint, rmse double")
+
+
 @dataclass
 class Recommender:
     spark: SparkSession
@@ -124,11 +128,8 @@ def build_recommender(spark: SparkSession, movies: DataFrame, ratings: DataFrame
     split = rec.split()
     model = fit_and_save(spark, split.where("is_train"), f"{path}/model", params)
     evaluation = evaluate_rmse(model, split.where(~F.col("is_train")))
-    metrics = (profile.select(*columns_of(movie_count(movies)), *profile.columns, *columns_of(evaluation))
-               .select(*[F.col(c).cast("bigint").alias(c) for c in
-                         ("n_movies", "n_ratings", "n_valid", "n_rejected", "n_train", "n_test", "max_user_id",
-                          "n_scored")], F.col("rmse").cast("double")))
-    metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
+    metrics = summary_row(spark, METRICS_SCHEMA, movie_count(movies), profile, evaluation)
+    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
     return rec
 
 

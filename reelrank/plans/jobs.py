@@ -221,18 +221,24 @@ def popularity_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejections_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows per source and reason, with their share of the source's rows."""
-    checked = validate.validate_ratings(tables.ratings(spark, data_dir))
-    parts = [
-        ingest.rejection_counts(checked, ingest.SOURCE_EXPORT, "reason"),
-        ingest.rejection_counts(form_rows(spark, data_dir), ingest.SOURCE_FORM, "error"),
-        ingest.rejection_counts(upload_rows(spark, data_dir), ingest.SOURCE_UPLOAD, "error"),
-        ingest.rejection_counts(json_rows(spark, data_dir), ingest.SOURCE_JSON, "error"),
-    ]
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
+    """Rejected rows per source and reason, with their share of the source's rows.
+
+    Each source's parsed rows are stored once in the run folder; the
+    quarantine tables and the summary are both read from them.
+    """
     out = new_workspace(spark, "ingest_rejections_summary")
+    sources = [
+        (ingest.SOURCE_EXPORT, "reason", validate.validate_ratings(tables.ratings(spark, data_dir))),
+        (ingest.SOURCE_FORM, "error", form_rows(spark, data_dir)),
+        (ingest.SOURCE_UPLOAD, "error", upload_rows(spark, data_dir)),
+        (ingest.SOURCE_JSON, "error", json_rows(spark, data_dir)),
+    ]
+    summary = None
+    for source, reason, rows in sources:
+        stored = sinks.persist_table(spark, rows, f"{out}/{source}/rows")
+        sinks.write_table(stored.where(F.col(reason).isNotNull()), f"{out}/{source}/quarantine")
+        part = ingest.rejection_counts(stored, source, reason)
+        summary = part if summary is None else summary.unionByName(part)
     return sinks.persist_table(spark, summary, f"{out}/summary")
 
 

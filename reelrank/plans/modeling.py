@@ -249,6 +249,11 @@ def restart_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_workspace(spark, "restart_recommender")
     before = sinks.persist_table(spark, before, f"{out}/before")
     restored = Recommender.restore(spark, rec.path, rec.movies)
+    # Everything is read back from the saved folder; nothing is refitted.
+    if restored.max_user_id().first()[0] != users.max_user_id(tables.ratings(spark, data_dir)).first()[0]:
+        raise RuntimeError("restored user counter differs from the ratings' highest id")
+    if restored.split().count() != rec.metrics().first()["n_valid"]:
+        raise RuntimeError("restored ratings differ from the saved build")
     after = predict_or_default(FactorModel.from_als(restored.als_model()), reqs)
     return (before.select("request_id", F.col("prediction").alias("prediction_before"), "is_cold")
             .join(after.select("request_id", F.col("prediction").alias("prediction_after")), "request_id")

@@ -54,3 +54,21 @@ def cast_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         else:
             out.append(F.col(name).try_cast(dtype).alias(name))
     return df.select(*out)
+
+
+def project_ratings(ratings: DataFrame) -> DataFrame:
+    """The ratings without their time column: (user_id, movie_id, rating)."""
+    return ratings.select("user_id", "movie_id", "rating")
+
+
+def conform_rating_batch(batch: DataFrame, user_col: str = "user_id", movie_col: str = "movie_id",
+                         rating_col: str = "rating") -> DataFrame:
+    """Submitted (user, movie, rating) records as a typed ratings relation.
+
+    Columns are bound by name, so a batch whose columns come in another order
+    cannot swap users and movies; values that do not convert become NULL
+    (``try_cast``) and are then rejected by validation.
+    """
+    return batch.select(F.col(user_col).try_cast("bigint").alias("user_id"),
+                        F.col(movie_col).try_cast("bigint").alias("movie_id"),
+                        F.col(rating_col).try_cast("double").alias("rating"))

@@ -104,6 +104,11 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
+def project_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings export without its time column."""
+    return validate.project_ratings(tables.ratings(spark, data_dir))
+
+
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction requests with ids narrowed to 32-bit integers (NULL when out of range)."""
     return validate.cast_columns(tables.prediction_requests(spark, data_dir),
@@ -200,6 +205,11 @@ def collect_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_ratings(spark, data_dir)
 
 
+def conform_rating_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new-ratings batch conformed to the stored ratings' columns and types."""
+    return validate.conform_rating_batch(new_ratings(spark, data_dir))
+
+
 def appended_store(spark: SparkSession, data_dir: str, job: str) -> ingest.RatingsStore:
     """A store over the valid export (read in place) with the new-ratings batch appended."""
     out = new_workspace(spark, job)

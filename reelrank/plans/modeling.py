@@ -21,6 +21,8 @@ from reelrank.operators.factors import FactorModel, fixed_factor_model
 from reelrank.operators.ingest import RatingsStore, collect_new_ratings
 from reelrank.operators.scoring import evaluate_rmse as _evaluate
 from reelrank.operators.scoring import predict_or_default, predict_pairs
+from reelrank.operators.topk import explode_recommendations as explode_lists
+from reelrank.operators.topk import recommendation_titles as titled_lists
 from reelrank.operators.topk import top_n
 from reelrank.operators.validate import rating_reason, valid_ratings
 from reelrank.plans import jobs
@@ -118,6 +120,18 @@ def recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("recommendations"))
 
 
+def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested ten-movie lists of the requesting users, one row per entry with its rank."""
+    return explode_lists(recommend_top_k(spark, data_dir), ["user_id"])
+
+
+def recommendation_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requesting users' ten-movie lists with catalogue titles, ranks kept."""
+    rec = recommender(spark, data_dir)
+    return titled_lists(explode_recommendations(spark, data_dir), rec.movies).select(
+        "user_id", "rank", "movie_id", "title", "score")
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch job: the ten best movies for every trained user, written as a table."""
     rec = recommender(spark, data_dir)

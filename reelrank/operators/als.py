@@ -13,9 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,13 +68,19 @@ def train_factor_model(spark: SparkSession, train: DataFrame, params: AlsParams
 
 # --- exact half steps -----------------------------------------------------
 
-def _normal_terms(rank: int):
-    """Per-row sufficient statistics [v v^T (row-major), r v, 1] as one array."""
-    def terms(v, r):
-        outer = F.flatten(F.transform(v, lambda x: F.transform(v, lambda y: x * y)))
-        rv = F.transform(v, lambda x: x * r)
-        return F.concat(outer, rv, F.array(F.lit(1.0)))
-    return terms
+def _normal_sums(v: list, r, rank: int) -> list:
+    """Aggregates of one side's normal equations: the upper triangle of sum v v^T,
+    sum r v and the row count, as plain column arithmetic (whole-stage code generation)."""
+    comps = [v[i] for i in range(rank)]
+    gram = [F.sum(comps[i] * comps[j]).alias(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]
+    rhs = [F.sum(r * comps[i]).alias(f"b{i}") for i in range(rank)]
+    return gram + rhs + [F.count(F.lit(1)).cast("double").alias("n")]
+
+
+def _stats_array(rank: int):
+    """The summed statistics as one array: full Gram matrix (row-major), right-hand side, count."""
+    gram = [F.col(f"g{min(i, j)}_{max(i, j)}") for i in range(rank) for j in range(rank)]
+    return F.array(*gram, *[F.col(f"b{i}") for i in range(rank)], F.col("n"))
 
 
 def _make_solver(rank: int, reg: float):
@@ -100,21 +104,20 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, reg:
 
     For each ``key`` value with ``n`` rows ``(key, other, r)`` it returns the
     vector ``x`` minimising ``sum (r - x.v_other)^2 + reg * n * |x|^2``.  The
-    normal equations are summed with MLlib's ``Summarizer`` (partial
-    aggregation per partition, so a very active user or popular movie is
-    merged from per-partition partial sums); each small system is solved in
-    Arrow batches with numpy.
+    normal equations are summed by one grouped aggregation of plain products
+    (partially aggregated per partition, so a very active user or popular
+    movie is merged from per-partition partial sums); each small system is
+    then solved in Arrow batches with numpy.
 
     ``ratings``: (key, other, rating); ``fixed``: (other, features).
     Output: (key, features ARRAY<DOUBLE>).
     """
-    terms = _normal_terms(rank)
-    vec = fixed.select(F.col(other), F.transform("features", lambda x: x.cast("double")).alias("_v"))
+    vec = fixed.select(F.col(other), F.col("features").alias("_v"))
     rows = ratings.select(key, other, F.col("rating").cast("double").alias("_r")).join(vec, other, "inner")
-    stats = rows.select(key, array_to_vector(terms(F.col("_v"), F.col("_r"))).alias("_t"))
-    summed = stats.groupBy(key).agg(Summarizer.sum(F.col("_t")).alias("_s"))
+    v = [F.col("_v")[i].cast("double") for i in range(rank)]
+    summed = rows.groupBy(key).agg(*_normal_sums(v, F.col("_r"), rank))
     solver = _make_solver(rank, reg)
-    return summed.select(key, solver(vector_to_array(F.col("_s"))).alias("features"))
+    return summed.select(key, solver(_stats_array(rank)).alias("features"))
 
 
 def regularised_loss(ratings: DataFrame, model: FactorModel, reg: float) -> DataFrame:

@@ -286,8 +286,8 @@ def als_user_half_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_fixed_start(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Nine ALS rounds from the stand-in vectors: movies first, then users, each round.
 
-    Every half step is checkpointed to the shared folder, cutting the lineage
-    that would otherwise grow with each round.
+    Every half step is written as a table in the run folder and read back:
+    each is computed once, and the lineage does not grow with the rounds.
     """
     params = AlsParams()
     rounds = rounds or params.max_iter
@@ -298,8 +298,10 @@ def als_fixed_start(spark: SparkSession, data_dir: str, rounds: int | None = Non
     start = fixed_factor_model(train)
     u = start.users
     for r in range(rounds):
-        v = solve_side(train, u, "movie_id", "user_id", params.reg_param).checkpoint(eager=True)
-        u = solve_side(train, v, "user_id", "movie_id", params.reg_param).checkpoint(eager=True)
+        v = sinks.persist_table(spark, solve_side(train, u, "movie_id", "user_id", params.reg_param),
+                                f"{out}/round-{r}/movies")
+        u = sinks.persist_table(spark, solve_side(train, v, "user_id", "movie_id", params.reg_param),
+                                f"{out}/round-{r}/users")
     return (u.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")
             .unionByName(v.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "features")))
 

@@ -34,7 +34,8 @@ class AlsParams:
     blocks: int | None = None
 
 
-DRAFT_PARAMS = AlsParams(max_iter=5, reg_param=0.01)
+#: A lighter model: 5 rounds and regularisation 0.01.
+LIGHT_PARAMS = AlsParams(max_iter=5, reg_param=0.01)
 
 
 def _blocks(spark: SparkSession, params: AlsParams) -> int:

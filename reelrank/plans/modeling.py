@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scalars import summary_row, value_of
 from reelrank.operators import users
-from reelrank.operators.als import DRAFT_PARAMS, AlsParams, solve_side
+from reelrank.operators.als import LIGHT_PARAMS, AlsParams, solve_side
 from reelrank.operators.catalog import movie_count
 from reelrank.operators.factors import FactorModel, fixed_factor_model
 from reelrank.operators.ingest import RatingsStore, collect_new_ratings
@@ -151,10 +151,11 @@ def train_on_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_keep_cold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction requests scored by a model with the early settings (5 rounds, 0.01); cold ones get NULL."""
+    """Prediction requests scored by a lighter model (5 rounds, regularisation 0.01), none dropped;
+    cold requests keep a NULL prediction."""
     train = jobs.train_test_split(spark, data_dir).where("is_train")
     out = new_workspace(spark, "predict_keep_cold")
-    model = fit_and_save(spark, train, f"{out}/model", DRAFT_PARAMS)
+    model = fit_and_save(spark, train, f"{out}/model", LIGHT_PARAMS)
     reqs = tables.prediction_requests(spark, data_dir).select("request_id", "user_id", "movie_id")
     return predict_or_default(model, reqs, None).select("request_id", "user_id", "movie_id", "prediction")
 

@@ -9,7 +9,6 @@ aggregate runs exactly once.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def value_of(df: DataFrame, column: str) -> Column:

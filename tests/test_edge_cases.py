@@ -163,3 +163,11 @@ def test_sample_catalog_depends_on_id_only(spark):
     b = {r.movie_id for r in catalog.sample_catalog(movies.repartition(5).where("movie_id < 2500")).collect()}
     assert b == {m for m in a if m < 2500}
     assert 10 < len(a) < 100
+
+
+def test_training_without_rows_fails_clearly(spark):
+    import pytest
+    from reelrank.operators.als import fit_als
+    empty = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double")
+    with pytest.raises(ValueError, match="no training rows"):
+        fit_als(spark, empty)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scalars import value_of
@@ -94,8 +94,15 @@ def allocate_user_ids(spark: SparkSession, requests: DataFrame, start_max: DataF
         F.coalesce(F.col("user_id"), h_i).cast("bigint").alias("user_id"),
         (F.col("user_id").isNull() | (F.col("user_id") > h_prev)).alias("is_new"),
     )
-    totals = summary.agg(F.sum("c_tot").alias("c_all"), F.max("m_shift").alias("m_all"))
-    final_max = totals.select(
-        (F.coalesce(F.col("c_all"), F.lit(0)) + F.greatest(h0, F.col("m_all"))).cast("bigint")
-        .alias("max_user_id"))
-    return assigned, final_max
+    return assigned, highest_assigned(assigned, h0)
+
+
+def highest_assigned(assigned: DataFrame, start) -> DataFrame:
+    """One row: the highest id after an allocation, from its assignments.
+
+    The counter only ever moves to an id it assigns, so the final value is the
+    larger of the start and the largest assigned id; computing it from stored
+    assignments avoids re-running the allocation.
+    """
+    start = start if isinstance(start, Column) else F.lit(start)
+    return assigned.agg(F.greatest(start.cast("bigint"), F.max("user_id")).cast("bigint").alias("max_user_id"))

@@ -143,10 +143,12 @@ def allocate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def allocate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user id for every form in arrival order; the final highest id is persisted."""
-    assigned, final_max = allocate(spark, data_dir)
+    assigned, _ = allocate(spark, data_dir)
     out = new_workspace(spark, "allocate_user_ids")
-    sinks.write_table(final_max, f"{out}/state/max_user_id")
-    return sinks.persist_table(spark, assigned, f"{out}/assigned")
+    stored = sinks.persist_table(spark, assigned, f"{out}/assigned")
+    start = users.max_user_id(tables.ratings(spark, data_dir)).first()[0]
+    sinks.write_table(users.highest_assigned(stored, start), f"{out}/state/max_user_id")
+    return stored
 
 
 def pick_movie_to_rate(spark: SparkSession, data_dir: str) -> DataFrame:

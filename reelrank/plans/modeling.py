@@ -177,9 +177,10 @@ def forms_retrained(spark: SparkSession, data_dir: str) -> tuple[Recommender, Re
     if key not in _RETRAINED:
         rec = recommender(spark, data_dir)
         out = new_workspace(spark, "retrain_from_forms")
-        assigned, final_max = jobs.allocate(spark, data_dir)
+        assigned, _ = jobs.allocate(spark, data_dir)
         assigned = sinks.persist_table(spark, assigned, f"{out}/state/assigned")
-        sinks.write_table(final_max, f"{out}/state/max_user_id")
+        start = rec.max_user_id().first()[0]
+        sinks.write_table(users.highest_assigned(assigned, start), f"{out}/state/max_user_id")
         forms = tables.rating_forms(spark, data_dir).select("form_id", "fields").join(
             assigned.select("form_id", F.col("user_id").alias("allocated")), "form_id")
         rows = sinks.persist_table(spark, parse_form_triples(forms, "allocated"), f"{out}/triples")

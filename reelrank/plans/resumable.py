@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.ingest import RatingsStore, collect_new_ratings
-from reelrank.operators.users import allocate_user_ids
+from reelrank.operators.users import allocate_user_ids, highest_assigned
 from reelrank.sources.forms import parse_form_triples
 
 
@@ -43,9 +43,11 @@ def ingest_forms_run(spark: SparkSession, forms: DataFrame, start_max: DataFrame
         todo.unpersist()
         return 0
     h0 = saved_max if saved_max is not None else start_max.select("max_user_id")
-    assigned, final_max = allocate_user_ids(spark, todo.select("form_id", "user_id", "submitted_at"), h0,
-                                            ["submitted_at", "form_id"], "form_id")
+    start = h0.first()[0]
+    assigned, _ = allocate_user_ids(spark, todo.select("form_id", "user_id", "submitted_at"), h0,
+                                    ["submitted_at", "form_id"], "form_id")
     assigned = assigned.checkpoint(eager=True)
+    final_max = highest_assigned(assigned, start)
     rows = parse_form_triples(todo.select("form_id", "fields").join(
         assigned.select("form_id", F.col("user_id").alias("allocated")), "form_id"), "allocated").persist()
     store.append(collect_new_ratings(form_rows=rows))

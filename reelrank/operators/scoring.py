@@ -63,3 +63,19 @@ def evaluate_rmse(model: FactorModel, test: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("is_cold"), F.lit(1))).cast("bigint").alias("n_scored"),
         F.count(F.when(F.col("is_cold"), F.lit(1))).cast("bigint").alias("n_dropped"),
     )
+
+
+def training_membership(pairs: DataFrame, train: DataFrame) -> DataFrame:
+    """``user_in_train``, ``movie_in_train`` and ``is_cold`` for every pair.
+
+    Membership is tested against the distinct ids of the training part (made
+    distinct with partial aggregation, so popular ids cost one row per
+    partition); ids beyond 32 bits or never trained are simply absent.
+    """
+    users = train.select("user_id").distinct().withColumn("user_in_train", F.lit(True))
+    movies = train.select("movie_id").distinct().withColumn("movie_in_train", F.lit(True))
+    flagged = pairs.join(users, "user_id", "left").join(movies, "movie_id", "left")
+    u = F.coalesce(F.col("user_in_train"), F.lit(False))
+    m = F.coalesce(F.col("movie_in_train"), F.lit(False))
+    return flagged.select(*pairs.columns, u.alias("user_in_train"), m.alias("movie_in_train"),
+                          (~(u & m)).alias("is_cold"))

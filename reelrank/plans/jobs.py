@@ -17,7 +17,7 @@ from reelrank.operators.approx import approx_distinct_users as _approx_users
 from reelrank.operators.approx import approx_raters_per_movie as _approx_raters
 from reelrank.operators.approx import approx_top_movies
 from reelrank.operators.factors import fixed_factor_model
-from reelrank.operators.scoring import cold_flags, evaluate_rmse, predict_or_default
+from reelrank.operators.scoring import evaluate_rmse, predict_or_default, training_membership
 from reelrank.operators.split import train_test_split as _split
 from reelrank.operators.topk import top_n
 from reelrank.session import checkpoint_root, new_workspace
@@ -258,9 +258,9 @@ def ingest_rejections_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prediction requests name a user or movie without training rows."""
-    model = fixed_factor_model(_training(spark, data_dir))
     reqs = tables.prediction_requests(spark, data_dir).select("request_id", "user_id", "movie_id")
-    return cold_flags(model, reqs).select("request_id", "user_in_train", "movie_in_train", "is_cold")
+    return training_membership(reqs, _training(spark, data_dir)).select(
+        "request_id", "user_in_train", "movie_in_train", "is_cold")
 
 
 def predict_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from reelrank.operators.scoring import predict_or_default, predict_pairs
 from reelrank.operators.topk import explode_recommendations as explode_lists
 from reelrank.operators.topk import recommendation_titles as titled_lists
 from reelrank.operators.topk import top_n
-from reelrank.operators.validate import valid_ratings
+from reelrank.operators.split import train_test_split
+from reelrank.operators.validate import rating_reason, valid_ratings
 from reelrank.plans import jobs
 from reelrank.plans.recommender import (Recommender, Retrained, build_recommender as _build, fit_and_save,
                                         refresh_popular, retrain_with)
@@ -162,13 +163,22 @@ def predict_keep_cold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- retraining ---------------------------------------------------------------
 
-def _retrain_counts(retrained: Retrained) -> list[DataFrame]:
-    """One-row counts of the combined table and the held-out evaluation of the refit."""
-    combined = retrained.combined
-    counts = combined.agg(F.count(F.lit(1)).alias("n_ratings"),
-                          F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
-                          F.count(F.when(~F.col("is_train"), 1)).alias("n_test"))
-    return [counts, _evaluate(retrained.model, combined.where(~F.col("is_train")))]
+def _retrain_counts(rec: Recommender, retrained: Retrained) -> list:
+    """Counts of the combined table and the held-out evaluation of the refit.
+
+    The stored part's counts come from the build's metrics and only the
+    appended rows are counted, so no pass over the whole table is needed for
+    them; the evaluation scores every held-out row with the new model.
+    """
+    built = rec.metrics().first()
+    counts = {"n_ratings": built["n_valid"], "n_train": built["n_train"], "n_test": built["n_test"]}
+    appended = RatingsStore(rec.spark, rec.split(), f"{retrained.path}/appended").appended()
+    if appended is not None:
+        extra = train_test_split(appended.where(rating_reason().isNull())).agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_train"), 1)).alias("t")).first()
+        counts = {"n_ratings": counts["n_ratings"] + extra["n"], "n_train": counts["n_train"] + extra["t"],
+                  "n_test": counts["n_test"] + extra["n"] - extra["t"]}
+    return [counts, _evaluate(retrained.model, retrained.combined.where(~F.col("is_train")))]
 
 
 def forms_retrained(spark: SparkSession, data_dir: str) -> tuple[Recommender, Retrained, DataFrame, DataFrame]:
@@ -198,7 +208,8 @@ def retrain_from_forms(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.count(F.when(F.col("is_new"), 1)).alias("n_new_users"))
     schema = ("n_forms bigint, n_new_users bigint, n_added bigint, n_ratings bigint, n_train bigint, "
               "n_test bigint, max_user_id bigint, n_scored bigint, rmse double")
-    return summary_row(spark, schema, forms, {"n_added": retrained.n_added}, *_retrain_counts(retrained), final_max)
+    return summary_row(spark, schema, forms, {"n_added": retrained.n_added}, *_retrain_counts(rec, retrained),
+                       final_max)
 
 
 def retrain_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +228,7 @@ def retrain_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("n_uploads bigint, n_added bigint, n_ratings bigint, n_train bigint, n_test bigint, "
               "max_user_id bigint, n_scored bigint, rmse double")
     return summary_row(spark, schema, uploads.agg(F.count(F.lit(1)).alias("n_uploads")),
-                       {"n_added": retrained.n_added}, *_retrain_counts(retrained),
+                       {"n_added": retrained.n_added}, *_retrain_counts(rec, retrained),
                        spark.read.parquet(f"{out}/state/max_user_id"))
 
 
@@ -231,7 +242,7 @@ def retrain_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = tables.rating_payloads(spark, data_dir).agg(F.count_distinct("payload_id").alias("n_payloads"))
     schema = ("n_payloads bigint, n_added bigint, n_ratings bigint, n_train bigint, n_test bigint, "
               "n_scored bigint, rmse double")
-    return summary_row(spark, schema, payloads, {"n_added": retrained.n_added}, *_retrain_counts(retrained))
+    return summary_row(spark, schema, payloads, {"n_added": retrained.n_added}, *_retrain_counts(rec, retrained))
 
 
 def cold_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

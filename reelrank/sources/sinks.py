@@ -41,3 +41,22 @@ def write_json_lines(df: DataFrame, path: str, partition_by: str | None = None)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
+
+
+def apply_on_error(rows: DataFrame, on_error: str = "keep", error_col: str = "error") -> DataFrame:
+    """Apply an error policy to parsed rows that carry a reason column.
+
+    ``keep`` returns every row with its reason, ``drop`` only the usable ones,
+    and ``raise`` fails with the first unusable row (one small job) or returns
+    the rows unchanged when there is none.
+    """
+    if on_error == "keep":
+        return rows
+    if on_error == "drop":
+        return rows.where(F.col(error_col).isNull())
+    if on_error == "raise":
+        bad = rows.where(F.col(error_col).isNotNull()).limit(1).collect()
+        if bad:
+            raise ValueError(f"unusable input row: {bad[0].asDict()}")
+        return rows
+    raise ValueError(f"on_error must be keep, drop or raise, not {on_error!r}")

@@ -51,3 +51,17 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     return (uploads.select("upload_id", F.col("user_id").cast("bigint").alias("user_id"), F.inline(parsed))
             .where(~F.col("blank"))
             .select("upload_id", "line_no", "user_id", "movie_id", "rating", "error"))
+
+
+def read_upload_files(spark, path: str, user_id: int | None = None) -> DataFrame:
+    """Uploaded rating files stored in a folder, one row per file, ready for :func:`parse_upload_lines`.
+
+    Each file is read whole.  The uploader is ``user_id`` when given, else the
+    ``user_id=<n>`` folder the file sits in.  ``upload_id`` is a stable hash
+    of the file's path, and ``file_name`` its last path segment.
+    """
+    files = spark.read.option("wholetext", "true").text(path).withColumn("_path", F.input_file_name())
+    uploader = F.lit(user_id) if user_id is not None else F.col("user_id")
+    return files.select(F.xxhash64("_path").alias("upload_id"), uploader.cast("bigint").alias("user_id"),
+                        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+                        F.col("value").alias("body"))

@@ -171,3 +171,23 @@ def test_training_without_rows_fails_clearly(spark):
     empty = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double")
     with pytest.raises(ValueError, match="no training rows"):
         fit_als(spark, empty)
+
+
+def test_upload_files_from_a_folder(spark, tmp_path):
+    from reelrank.sources.sinks import apply_on_error
+    from reelrank.sources.uploads import read_upload_files
+    (tmp_path / "user_id=5").mkdir()
+    (tmp_path / "user_id=7").mkdir()
+    (tmp_path / "user_id=5" / "mine.csv").write_text("10,4\n11,x\n")
+    (tmp_path / "user_id=7" / "ratings.csv").write_text("12,3.5\r\n\n13,2\n")
+    rows = parse_upload_lines(read_upload_files(spark, str(tmp_path)))
+    got = sorted(((r.user_id, r.movie_id, r.rating, r.error) for r in rows.collect()),
+                 key=lambda t: (t[0], t[1] if t[1] is not None else -1))
+    assert got == [(5, None, None, "bad_rating"), (5, 10, 4.0, None), (7, 12, 3.5, None), (7, 13, 2.0, None)]
+    kept = sorted((r.user_id, r.movie_id) for r in apply_on_error(rows, "drop").collect())
+    assert kept == [(5, 10), (7, 12), (7, 13)]
+    import pytest
+    with pytest.raises(ValueError, match="unusable input row"):
+        apply_on_error(rows, "raise")
+    single = parse_upload_lines(read_upload_files(spark, str(tmp_path / "user_id=7"), user_id=99))
+    assert {r.user_id for r in single.collect()} == {99}

@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and store or show its result.
 
-    spark-submit -m reelrank.cli JOB DATA_DIR [--out PATH] [--format parquet|json] [--show N]
+    spark-submit --py-files reelrank.zip reelrank/cli.py JOB DATA_DIR [--out PATH] [--format parquet|json] [--show N]
     python -m reelrank JOB DATA_DIR ...
 
 Without ``--out`` the first rows are printed.  ``--list`` prints the job names.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import parse_id, parse_rating
@@ -27,6 +27,21 @@ def unique_deliveries(payloads: DataFrame) -> DataFrame:
     return payloads.select("payload_id", "payload").dropDuplicates(["payload_id"])
 
 
+def _strict_elements(payload: Column) -> Column:
+    """The elements of a payload's ratings as (JSON text, whether it is an object).
+
+    In brackets the payload must be the only element, which rules out further text after
+    it.  The variant parser takes standard JSON only and tells objects from strings that
+    hold one; the values stay as written.  NULL for anything but an object with an array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    whole = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    kinds = F.transform(F.try_variant_get(wrapped, "$[0].ratings", "array<variant>"),
+                        lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    texts = F.from_json(payload, PAYLOAD_SCHEMA).getField("ratings")
+    return F.when(whole & kinds.isNotNull(), F.arrays_zip(texts.alias("raw"), kinds.alias("is_object")))
+
+
 def parse_payload_elements(payloads: DataFrame) -> DataFrame:
     """Typed rows for every element of every distinct delivery, with reasons.
 
@@ -39,14 +54,14 @@ def parse_payload_elements(payloads: DataFrame) -> DataFrame:
     Output: payload_id, element_no, user_id, movie_id, rating, error.
     """
     parsed = unique_deliveries(payloads).select(
-        "payload_id", F.from_json("payload", PAYLOAD_SCHEMA).getField("ratings").alias("elems"))
+        "payload_id", _strict_elements(F.col("payload")).alias("elems"))
     bad = (parsed.where(F.col("elems").isNull())
            .select("payload_id", F.lit(None).cast("int").alias("element_no"),
                    F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("bigint").alias("movie_id"),
                    F.lit(None).cast("double").alias("rating"), F.lit(ERR_BAD_PAYLOAD).alias("error")))
     elems = (parsed.where(F.col("elems").isNotNull())
-             .select("payload_id", F.posexplode("elems").alias("element_no", "raw"))
-             .withColumn("o", F.from_json("raw", ELEMENT_SCHEMA))
+             .select("payload_id", F.posexplode("elems").alias("element_no", "e"))
+             .withColumn("o", F.when(F.col("e.is_object"), F.from_json("e.raw", ELEMENT_SCHEMA)))
              .withColumn("_user", parse_id(F.col("o.userId")))
              .withColumn("_movie", parse_id(F.col("o.movieId")))
              .withColumn("_rating", parse_rating(F.col("o.rating"))))

@@ -7,7 +7,6 @@ deployed service would, instead of refitting it.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +46,12 @@ def forget_built() -> None:
     _RETRAINED.clear()
 
 
-def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *extra)
+def _key(spark: SparkSession, data_dir: str, *extra, names: tuple[str, ...] = ("movies", "ratings")) -> tuple:
+    """Tells builds apart by the files of the tables they came from, so changed data is built anew."""
+    paths = [tables.table_path(data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, modificationTime, length))")).first()
+    return (spark.sparkContext.applicationId, data_dir, *state, *extra)
 
 
 def recommender(spark: SparkSession, data_dir: str, params: AlsParams = AlsParams()) -> Recommender:
@@ -183,7 +186,7 @@ def _retrain_counts(rec: Recommender, retrained: Retrained) -> list:
 
 def forms_retrained(spark: SparkSession, data_dir: str) -> tuple[Recommender, Retrained, DataFrame, DataFrame]:
     """Retraining on form submissions, done once per application and data folder."""
-    key = _key(spark, data_dir, "forms")
+    key = _key(spark, data_dir, "forms", names=("movies", "ratings", "rating_forms"))
     if key not in _RETRAINED:
         rec = recommender(spark, data_dir)
         out = new_workspace(spark, "retrain_from_forms")

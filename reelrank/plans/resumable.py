@@ -1,9 +1,9 @@
 """Form ingestion that can stop and resume from saved state.
 
-State lives in a folder: ``state/max_user_id`` (the highest id so far) and
-``assigned`` (one row per processed form with its id, ``is_new`` and the
-number of rows it added).  A run takes the forms it is given, skips those
-already in ``assigned``, allocates ids from the saved maximum in
+State is one table, ``assigned``: a row per processed form with its id, ``is_new``
+and the number of rows it added.  The highest id so far follows from it, so a stop
+between two writes cannot leave forms and counter at odds.  A run takes the forms it is given, skips those
+already in ``assigned``, allocates ids from the highest one in
 (submitted_at, form_id) order, appends the usable triples to the ratings
 store (keyed by form and triple, so a repeated run adds nothing) and saves the
 new state.  Runs over consecutive slices of the arrival order therefore end
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.ingest import RatingsStore, collect_new_ratings
-from reelrank.operators.users import allocate_user_ids, highest_assigned
+from reelrank.operators.users import allocate_user_ids
 from reelrank.sources.forms import parse_form_triples
 
 
@@ -33,7 +33,6 @@ def ingest_forms_run(spark: SparkSession, forms: DataFrame, start_max: DataFrame
                      store: RatingsStore) -> int:
     """Process the not yet processed ``forms``; returns how many forms this run handled."""
     done = _read_or_none(spark, f"{state}/assigned")
-    saved_max = _read_or_none(spark, f"{state}/max_user_id")
     todo = forms.select("form_id", "user_id", "submitted_at", "fields")
     if done is not None:
         todo = todo.join(done.select("form_id"), "form_id", "left_anti")
@@ -42,12 +41,12 @@ def ingest_forms_run(spark: SparkSession, forms: DataFrame, start_max: DataFrame
     if n_forms == 0:
         todo.unpersist()
         return 0
-    h0 = saved_max if saved_max is not None else start_max.select("max_user_id")
-    start = h0.first()[0]
+    h0 = start_max.select("max_user_id")
+    if done is not None:
+        h0 = h0.union(done.select("user_id")).agg(F.max("max_user_id").alias("max_user_id"))
     assigned, _ = allocate_user_ids(spark, todo.select("form_id", "user_id", "submitted_at"), h0,
                                     ["submitted_at", "form_id"], "form_id")
     assigned = assigned.checkpoint(eager=True)
-    final_max = highest_assigned(assigned, start)
     rows = parse_form_triples(todo.select("form_id", "fields").join(
         assigned.select("form_id", F.col("user_id").alias("allocated")), "form_id"), "allocated").persist()
     store.append(collect_new_ratings(form_rows=rows))
@@ -55,8 +54,6 @@ def ingest_forms_run(spark: SparkSession, forms: DataFrame, start_max: DataFrame
     record = (assigned.join(added, "form_id", "left")
               .select("form_id", "user_id", "is_new", F.coalesce("n_added", F.lit(0)).cast("bigint").alias("n_added")))
     record.write.mode("append").parquet(f"{state}/assigned")
-    final_max.write.mode("overwrite").parquet(f"{state}/max_user_id_next")
-    spark.read.parquet(f"{state}/max_user_id_next").write.mode("overwrite").parquet(f"{state}/max_user_id")
     rows.unpersist()
     todo.unpersist()
     return n_forms

@@ -3,29 +3,21 @@
 * distinct raters: HyperLogLog++ (``approx_count_distinct``), fixed-size state
   merged across partitions;
 * distinct raters per movie: the same sketch per group;
-* most-rated movies: a Misra-Gries frequent-items summary with ``k``
-  counters.  Every partition summarises its rows batch by batch (state never
-  exceeds ``k`` counters plus one Arrow batch), and the per-partition
-  summaries are merged as mergeable summaries: counters are summed per movie
-  and the ``k+1``-th largest total is subtracted.  Each estimate then
-  undercounts by at most ``N/(k+1)`` rows, ``N`` being the rows summarised.
+* most-rated movies: Spark's frequent-items sketch (``approx_top_k``), which tracks
+  ``TRACKED_MOVIES`` ids however many there are.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scalars import value_of
-
 #: Relative standard error of the distinct-user sketch.
 DISTINCT_RSD = 0.005
 #: Relative standard error of the per-movie distinct-rater sketches.
 PER_MOVIE_RSD = 0.01
-#: Counters of the frequent-movies summary; error is at most N / (k + 1).
-FREQUENT_COUNTERS = 4000
+#: Movie ids that the frequent-items sketch tracks at most.
+TRACKED_MOVIES = 10_000
 
 
 def approx_distinct_users(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -40,43 +32,11 @@ def approx_raters_per_movie(movies: DataFrame, ratings: DataFrame, rsd: float =
     return per_movie.join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
-def _misra_gries(k: int):
-    def summarise(batches):
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            b_keys, b_counts = np.unique(pdf["movie_id"].to_numpy(dtype=np.int64), return_counts=True)
-            all_keys = np.concatenate([keys, b_keys])
-            all_counts = np.concatenate([counts, b_counts])
-            keys, inverse = np.unique(all_keys, return_inverse=True)
-            counts = np.bincount(inverse, weights=all_counts).astype(np.int64)
-            if len(keys) > k:
-                cut = np.partition(counts, len(counts) - (k + 1))[len(counts) - (k + 1)]
-                counts = counts - cut
-                keep = counts > 0
-                keys, counts = keys[keep], counts[keep]
-        yield pd.DataFrame({"movie_id": keys, "c": counts})
-    return summarise
-
-
-def frequent_movies(ratings: DataFrame, k: int = FREQUENT_COUNTERS) -> DataFrame:
-    """Misra-Gries estimates (movie_id, c) of the heavy movie ids; each undercounts by at most N/(k+1)."""
-    ids = ratings.select(F.col("movie_id").cast("bigint")).where(F.col("movie_id").isNotNull())
-    partial = ids.mapInPandas(_misra_gries(k), "movie_id bigint, c bigint")
-    summed = partial.groupBy("movie_id").agg(F.sum("c").alias("c"))
-    kth = (summed.orderBy(F.col("c").desc()).limit(k + 1)
-           .agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut")))
-    return (summed.select("movie_id", (F.col("c") - value_of(kth, "cut")).alias("c"))
-            .where(F.col("c") > 0))
-
-
 def approx_top_movies(movies: DataFrame, ratings: DataFrame, n: int = 200,
-                      k: int = FREQUENT_COUNTERS) -> DataFrame:
+                      tracked: int = TRACKED_MOVIES) -> DataFrame:
     """Approximately the ``n`` most-rated catalogue movies with estimated counts, ranked."""
-    est = frequent_movies(ratings, k).join(movies.select("movie_id"), "movie_id", "left_semi")
-    top = est.orderBy(F.col("c").desc(), F.col("movie_id").asc()).limit(n)
-    w = Window.orderBy(F.col("c").desc(), F.col("movie_id").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "movie_id",
-                      F.col("c").cast("double").alias("n_ratings"))
+    known = ratings.select("movie_id").join(movies.select("movie_id"), "movie_id", "left_semi")
+    top = known.agg(F.expr(f"approx_top_k(movie_id, {n}, {tracked})").alias("top"))
+    return (top.select(F.posexplode("top").alias("place", "entry"))
+            .select((F.col("place") + 1).cast("int").alias("rank"), F.col("entry.item").alias("movie_id"),
+                    F.col("entry.count").cast("double").alias("n_ratings")))

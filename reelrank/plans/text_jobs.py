@@ -22,9 +22,9 @@ def load_catalogue_table(spark: SparkSession, text_path: str, out: str) -> DataF
     """
     movies = csv_source.scan_movies_csv(spark, text_path)
     per_id = Window.partitionBy("movie_id")
-    checked = movies.withColumn(
-        "reason", F.when(F.col("movie_id").isNull(), F.lit("missing_id"))
-        .when(F.count(F.lit(1)).over(per_id) > 1, F.lit("repeated_id")))
+    with_id = movies.where(F.col("movie_id").isNotNull()).withColumn(
+        "reason", F.when(F.count(F.lit(1)).over(per_id) > 1, F.lit("repeated_id")))
+    checked = with_id.union(movies.where(F.col("movie_id").isNull()).withColumn("reason", F.lit("missing_id")))
     checked.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/_labelled")
     labelled = spark.read.parquet(f"{out}/_labelled")
     sinks.write_table(labelled.where(F.col("reason").isNotNull()), f"{out}/quarantine")

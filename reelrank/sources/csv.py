@@ -51,9 +51,10 @@ def scan_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ratings text as (user_id INT, movie_id INT, rating DOUBLE, rated_at TIMESTAMP).
 
-    ``timestamp`` holds whole seconds since 1970-01-01 UTC.
+    ``timestamp`` holds whole seconds since 1970-01-01 UTC.  No field has a line
+    break, so a large file is read by several tasks.
     """
-    raw = _reader(spark).schema(RATINGS_CSV).csv(path)
+    raw = _reader(spark).option("multiLine", "false").schema(RATINGS_CSV).csv(path)
     return raw.select("user_id", "movie_id", "rating",
                       F.timestamp_seconds(F.col("timestamp").cast("bigint")).alias("rated_at"))
 

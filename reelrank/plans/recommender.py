@@ -42,6 +42,8 @@ class Recommender:
     path: str
     movies: DataFrame
     params: AlsParams = field(default_factory=AlsParams)
+    #: Table of the models put into service since the build; the newest one is served.
+    serving: str | None = None
 
     # -- stored parts ---------------------------------------------------
     def labelled(self) -> DataFrame:
@@ -66,7 +68,19 @@ class Recommender:
         return FactorModel.from_als(self.als_model())
 
     def als_model(self) -> ALSModel:
-        return ALSModel.load(f"{self.path}/model")
+        return ALSModel.load(self.served_model() or f"{self.path}/model")
+
+    def serve(self, model_path: str) -> None:
+        """Put a saved model into service: from now on :meth:`model` loads it."""
+        row = self.spark.range(1).select(F.lit(model_path).alias("model"), F.current_timestamp().alias("served_at"))
+        row.write.mode("append").parquet(self.serving)
+
+    def served_model(self) -> str | None:
+        """Where the newest model in service is saved; None if it is still that of the build."""
+        if self.serving is None:
+            return None
+        versions = self.spark.read.schema("model string, served_at timestamp").parquet(self.serving)
+        return versions.agg(F.max_by("model", "served_at")).first()[0]
 
     def metrics(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/metrics")

@@ -25,9 +25,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document, by ``doc_id``, of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document, by ``doc_id``, of each group of near-duplicates.
+
+    A repeated row counts once.  Documents without an id belong to no group and stay.
+    """
+    known = docs.where(F.col("doc_id").isNotNull())
+    first = near_duplicates(known).where("doc_id = component_id").select("doc_id").distinct()
+    kept = known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Streams and builds follow the stored tables, however they are stored."""
 
-from pyspark.sql import functions as F
-
 from reelrank.plans import modeling
 from reelrank.session import new_workspace
 from reelrank.sources.payloads import parse_payload_elements

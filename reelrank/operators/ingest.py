@@ -45,6 +45,34 @@ def collect_new_ratings(form_rows: DataFrame | None = None, upload_rows: DataFra
     return out
 
 
+def judge_submissions(items: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Accept or refuse each submission as a whole: one unusable item refuses it.
+
+    ``items`` has (source, source_id, item_no, error), ``submissions`` every (source,
+    source_id) handed in, those without items included.  ``first_error`` is the error of
+    the lowest item number that has one.
+    """
+    rows = items.select("source", "source_id", "item_no", "error", F.lit(1).alias("n")).unionByName(
+        submissions.select("source", "source_id", F.lit(0).alias("n")), allowMissingColumns=True)
+    failed = F.col("error").isNotNull()
+    return (rows.groupBy("source", "source_id")
+            .agg(F.sum("n").alias("n_items"), F.count(F.when(failed, 1)).alias("n_errors"),
+                 F.min(F.when(failed, F.struct("item_no", "error")))["error"].alias("first_error"))
+            .withColumn("accepted", F.col("n_errors") == 0)
+            .select("source", "source_id", "n_items", "n_errors", "accepted",
+                    F.when(F.col("accepted"), F.col("n_items")).otherwise(0).alias("n_added"), "first_error"))
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id): its latest rating, when it was given, and its number of rows.
+
+    A missing time is earlier than any other; of equally late ratings the highest counts.
+    """
+    return (ratings.groupBy("user_id", "movie_id")
+            .agg(F.max(F.struct("rated_at", "rating")).alias("last"), F.count("*").alias("n_rows"))
+            .select("user_id", "movie_id", "last.rating", "last.rated_at", "n_rows"))
+
+
 def rejection_counts(produced: DataFrame, source: str, reason_col: str) -> DataFrame:
     """Per reason: rows rejected for it and the share of all rows the source produced."""
     total = value_of(produced.agg(F.count(F.lit(1)).alias("n_total")), "n_total")
@@ -62,11 +90,14 @@ class RatingsStore:
     the record of applied items: appending skips keys already stored, and a
     rerun adds nothing.  Each append is one Parquet write, committed as a
     whole by Spark's job commit, so a failed run leaves no partial batch.
+    ``columns`` are those that base and batches have and the table keeps.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, appended_path: str):
+    def __init__(self, spark: SparkSession, base: DataFrame, appended_path: str,
+                 columns: tuple[str, ...] = ("user_id", "movie_id", "rating")):
         self.spark = spark
-        self.base = base.select("user_id", "movie_id", "rating")
+        self.columns = columns
+        self.base = base.select(*columns)
         self.appended_path = appended_path
 
     def appended(self) -> DataFrame | None:
@@ -79,15 +110,15 @@ class RatingsStore:
             raise
 
     def table(self) -> DataFrame:
-        """All stored rows as (user_id, movie_id, rating)."""
+        """All stored rows, base and appended."""
         extra = self.appended()
         if extra is None:
             return self.base
-        return self.base.unionByName(extra.select("user_id", "movie_id", "rating"))
+        return self.base.unionByName(extra.select(*self.columns))
 
     def append(self, batch: DataFrame) -> int:
         """Append the batch rows whose key is not stored yet; returns the number added."""
-        new = batch.select(*BATCH_KEY, "user_id", "movie_id", "rating")
+        new = batch.select(*BATCH_KEY, *self.columns)
         done = self.appended()
         if done is not None:
             new = new.join(done.select(*BATCH_KEY), BATCH_KEY, "left_anti")

@@ -133,21 +133,24 @@ def user_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_known(forms, users.max_user_id(tables.ratings(spark, data_dir)))
 
 
-def allocate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Form ids with their allocated user ids, and the highest id afterwards."""
+def allocate(spark: SparkSession, data_dir: str, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Form ids with their allocated user ids, and the highest id afterwards.
+
+    ``start`` is the stored highest id so far; without it the ratings are read for it.
+    """
     checkpoint_root(spark)
     forms = tables.rating_forms(spark, data_dir).select("form_id", "user_id", "submitted_at")
-    return users.allocate_user_ids(spark, forms, users.max_user_id(tables.ratings(spark, data_dir)),
+    return users.allocate_user_ids(spark, forms, start or users.max_user_id(tables.ratings(spark, data_dir)),
                                    ["submitted_at", "form_id"], "form_id")
 
 
 def allocate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user id for every form in arrival order; the final highest id is persisted."""
-    assigned, _ = allocate(spark, data_dir)
     out = new_workspace(spark, "allocate_user_ids")
+    start = sinks.persist_table(spark, users.max_user_id(tables.ratings(spark, data_dir)), f"{out}/state/start")
+    assigned, _ = allocate(spark, data_dir, start)
     stored = sinks.persist_table(spark, assigned, f"{out}/assigned")
-    start = users.max_user_id(tables.ratings(spark, data_dir)).first()[0]
-    sinks.write_table(users.highest_assigned(stored, start), f"{out}/state/max_user_id")
+    sinks.write_table(users.highest_assigned(stored, start.first()[0]), f"{out}/state/max_user_id")
     return stored
 
 

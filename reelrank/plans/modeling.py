@@ -190,7 +190,7 @@ def forms_retrained(spark: SparkSession, data_dir: str) -> tuple[Recommender, Re
     if key not in _RETRAINED:
         rec = recommender(spark, data_dir)
         out = new_workspace(spark, "retrain_from_forms")
-        assigned, _ = jobs.allocate(spark, data_dir)
+        assigned, _ = jobs.allocate(spark, data_dir, rec.max_user_id())
         assigned = sinks.persist_table(spark, assigned, f"{out}/state/assigned")
         start = rec.max_user_id().first()[0]
         sinks.write_table(users.highest_assigned(assigned, start), f"{out}/state/max_user_id")
@@ -251,9 +251,9 @@ def retrain_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users created by forms that the refitted model still cannot serve."""
     rec, retrained, assigned, _ = forms_retrained(spark, data_dir)
-    per_user = retrained.combined.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("is_train"), 1)).alias("n_train"))
     new = assigned.where("is_new").select("form_id", "user_id")
+    per_user = retrained.combined.join(new, "user_id", "left_semi").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("is_train"), 1)).alias("n_train"))
     joined = new.join(per_user, "user_id", "left")
     return joined.select("form_id", "user_id",
                          F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

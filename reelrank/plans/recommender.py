@@ -16,7 +16,7 @@ in a new process needs no refit.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,12 @@ class Recommender:
     def als_model(self) -> ALSModel:
         return ALSModel.load(self.served_model() or f"{self.path}/model")
 
+    def in_service(self, serving: str) -> "Recommender":
+        """This recommender with replaceable models, the build's being the first; ``serving`` records them."""
+        live = replace(self, serving=serving)
+        live.serve(f"{self.path}/model")
+        return live
+
     def serve(self, model_path: str) -> None:
         """Put a saved model into service: from now on :meth:`model` loads it."""
         row = self.spark.range(1).select(F.lit(model_path).alias("model"), F.current_timestamp().alias("served_at"))

@@ -52,11 +52,9 @@ def top_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` partitions (default: the cores).
 
-    A Parquet file is split by row group, so a large table stored as one row
-    group scans in a single task and every stage before the first shuffle
-    runs on one core.  Such a scan is repartitioned (one shuffle of the rows);
-    an input that already has enough partitions, as any large table does, is
-    returned unchanged.
+    A Parquet file is split by row group, so a table stored as one row group
+    scans in a single task and every stage before the first shuffle runs on one
+    core.  One shuffle deals the rows out evenly, whatever their number.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+    return df.repartition(max(df.rdd.getNumPartitions(), target))

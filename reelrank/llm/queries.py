@@ -17,9 +17,12 @@ from reelrank.llm.language_id import default_vocabulary, fit_language_model, ide
 from reelrank.llm.license_scan import scan_licenses
 from reelrank.llm.packing import default_ranks, pack_documents, read_ranks
 from reelrank.llm.permutation_index import nearest_vectors
+from reelrank.llm.repeats import collapse_repeats
 from reelrank.llm.simhash import near_duplicates
+from reelrank.llm.sketches import likeness, sketch_texts
 from reelrank.llm.surrogates import replace_private
 from reelrank.llm.url_filter import Rule, judge_urls
+from reelrank.llm.whitening import fit_whitening, whiten
 from reelrank.sources.tables import read_table
 
 URL_RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"),
@@ -93,3 +96,39 @@ def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFr
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Checksums of formatted conversations, read back from the formatted text."""
     return digest_conversations(format_conversations(turns))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """Every ``vector`` of whole numbers, by ``vec_id``, on the 16 leading components of all of them."""
+    white = whiten(vectors, fit_whitening(vectors, count=16))
+    return (white.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained",
+                    "identity_error"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """For every document its longest run, and checksums of all its runs and of its text without them.
+
+    Of equally long runs the first counts, then that of the smallest period.
+    """
+    found = collapse_repeats(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, F.concat(r.period, F.lit("\n"))))
+    rows = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("run"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return rows.select("doc_id", "n_runs", (-F.col("run.start")).alias("start"), "run.length", (-F.col("run.period")).alias("period"),
+                       F.expr("run.length * 1000 div -run.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def version_likeness(docs: DataFrame) -> DataFrame:
+    """How much of each ``text`` its ``edited`` version and its ``next`` document share with it, from sketches."""
+    rows = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
+                       F.sha2("edited", 256).alias("edited_sha256"), "text", "edited", "next")
+    found = sketch_texts(rows, {"text": "sketch", "edited": "edited_sketch", "next": "next_sketch"},
+                         ["doc_id", "n_chars", "edited_sha256"])
+
+    def printed(sketch: str) -> Column:
+        return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    return found.select("doc_id", "n_chars", "edited_sha256", printed("sketch").alias("fingerprint"),
+                        printed("edited_sketch").alias("edited_fingerprint"),
+                        likeness("sketch", "edited_sketch").alias("near_edited"), likeness("sketch", "next_sketch").alias("near_next"))

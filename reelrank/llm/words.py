@@ -101,6 +101,28 @@ class WordReader:
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         return Words(data, starts, ends, self.spans(data, starts, ends), np.searchsorted(starts, offsets))
 
+    def hashes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words, and the number of each text's first word.
+
+        A text longer than a block is read in slices that end between words, so that memory
+        beyond the hashes themselves doesn't grow with it.
+        """
+        if len(offsets) > 2:
+            words = self.read(data, offsets)
+            return words.hashes, words.first
+        found, start = [], 0
+        while start < len(data):
+            end = start + BLOCK_BYTES
+            while end < len(data) and not self.separator[data[end:end + BLOCK_BYTES]].any():
+                end += BLOCK_BYTES
+            if end < len(data):
+                end += int(self.separator[data[end:end + BLOCK_BYTES]].argmax())
+            part = data[start:end]
+            found.append(self.read(part, np.array([0, len(part)])).hashes)
+            start = end
+        hashes = np.concatenate([np.empty(0, np.uint64), *found])
+        return hashes, np.array([0, len(hashes)])
+
     def sums(self, data: np.ndarray) -> np.ndarray:
         """Running sums from which :meth:`between` takes the hash of any span."""
         up, _ = _base_powers(len(data))

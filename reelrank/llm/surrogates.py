@@ -21,9 +21,10 @@ _FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Señora|Sra|Г-жа"
 _TITLE = rf"(?:Mr|Herr|Monsieur|Señor|Г-н|{_FEMALE})\.? "
 _LABEL = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
 
-#: What is looked for, in order of precedence where two begin at the same place.
+#: What is looked for, in order of precedence where two begin at the same place.  Repeated groups are bounded,
+#: as each repeat takes a call in Java; a domain has 127 labels at most.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,512}+@[\p{L}\p{N}-]{1,512}+(?:\.[\p{L}\p{N}-]++){1,126}",
     "secret": rf"(?<!\p{{L}})(?i:{_LABEL})[^\s\"',;]{{6,}}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])",
@@ -33,6 +34,10 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
 }
 ANY = "|".join(PATTERNS.values())
+#: So many characters of a surrogate are drawn.
+_DRAWN = 128
+#: From this attempt on surrogates grow by a character each time, in case all short ones are taken.
+_GROWING = 3
 #: Every mention has one of these characters or parts of titles.  Most texts have none, which is quick to tell.
 _HINT = "[0-9@=:]"
 _TITLE_HINTS = ("Mr", "Ms", "Mme", "Miss", "Madame", "Mademoiselle", "Monsieur", "Herr", "Frau", "Señor", "Sra", "Г-")
@@ -85,8 +90,12 @@ def _drawn(digest: Column, place: Column) -> Column:
 
 
 def _redrawn(text: Column, digest: Column) -> Column:
-    """Every letter and digit replaced by another of its script and case; the rest stays."""
-    hexadecimal = text.rlike("^[0-9a-f]+$")
+    """Every letter and digit replaced by another of its script and case; the rest stays.
+
+    What is drawn for the first ``_DRAWN`` characters of a longer text is repeated to its length.
+    """
+    start = F.substring(text, 1, _DRAWN)
+    hexadecimal = start.rlike("^[0-9a-f]+$")
 
     def letter(c: Column, place: Column) -> Column:
         def one(alphabet: str) -> Column:
@@ -96,17 +105,18 @@ def _redrawn(text: Column, digest: Column) -> Column:
                 .when(c.rlike(r"\p{IsGreek}"), F.when(c.rlike(r"\p{Lu}"), F.upper(one(_GREEK))).otherwise(one(_GREEK)))
                 .when(c.rlike(r"\p{IsLatin}"), F.when(c.rlike(r"\p{Lu}"), F.upper(one(_LATIN))).otherwise(one(_LATIN)))
                 .otherwise(c))
-    return F.array_join(F.transform(F.split(text, ""), letter), "")
+    new = F.array_join(F.transform(F.split(start, ""), letter), "")
+    return F.rpad(new, F.length(text), new)
 
 
-def _name(plain: Column, digest: Column) -> Column:
+def _name(plain: Column, digest: Column, more: int) -> Column:
     """A given name of the same gender and script if there was one, and a redrawn surname."""
     gender, full = F.substring(plain, 1, 1), F.substring(plain, 3, 1000)
     script = F.when(full.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     given = F.coalesce(*[
         F.when((script == s) & (gender == g), F.element_at(F.array(*map(F.lit, names)), _drawn(digest, F.lit(39)) % len(names) + 1))
         for (s, g), names in _GIVEN.items()])
-    surname = _redrawn(F.regexp_extract(full, r"(\S+)$", 1), digest)
+    surname = _redrawn(F.concat(F.regexp_extract(full, r"(\S+)$", 1), F.lit("a" * more)), digest)
     return F.concat(gender, F.lit(" "), F.when(full.contains(" "), F.concat(given, F.lit(" "), surname)).otherwise(surname))
 
 
@@ -114,18 +124,22 @@ def _digest(key: str, kind: Column, text: Column, attempt: int) -> Column:
     return F.sha2(F.concat_ws("\0", F.lit(key), kind, text, F.lit(str(attempt))), 512)
 
 
+def _more(attempt: int) -> int:
+    return max(0, attempt - _GROWING)
+
+
 def _surrogate(key: str, kind: Column, plain: Column, attempt: int) -> Column:
     """A candidate in plain form from columns ``digest`` and ``fresh``.  Addresses at one domain get a common domain."""
-    digest, fresh = F.col("digest"), F.col("fresh")
+    digest, fresh, more = F.col("digest"), F.col("fresh"), _more(attempt)
     domain = F.regexp_extract(plain, r"@(.*)(\.[^.]*)$", 1)
     body = F.concat(F.substring(plain, 1, 1), F.expr("substring(fresh, 2, length(fresh) - 2)"))
-    octets = F.transform(F.array(*map(F.lit, range(4))), lambda i: (_drawn(digest, i) % 254 + 1).cast("string"))
-    email = F.concat(_redrawn(F.regexp_extract(plain, "^[^@]*", 0), digest), F.lit("@"),
+    octets = F.transform(F.array(*map(F.lit, range(4 + more))), lambda i: (_drawn(digest, i) % 254 + 1).cast("string"))
+    email = F.concat(_redrawn(F.concat(F.regexp_extract(plain, "^[^@]*", 0), F.lit("a" * more)), digest), F.lit("@"),
                      _redrawn(domain, _digest(key, kind, domain, attempt)), F.regexp_extract(plain, r"\.[^.]*$", 0))
     card = F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0")))) % 10).cast("string"))
     kept = F.when(kind == "iban", 2).when(kind == "phone", 1).otherwise(0)
     return (F.when(kind == "email", email).when(kind == "ip", F.array_join(octets, ".")).when(kind == "card", card)
-            .when(kind == "name", _name(plain, digest))
+            .when(kind == "name", _name(plain, digest, more))
             .otherwise(F.concat(F.substring(plain, F.lit(1), kept), F.substring(fresh, kept + 1, F.length(fresh)))))
 
 
@@ -133,13 +147,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct ``kind`` and ``plain``, unlike all others and all real entities.
 
     Of several entities that draw the same one the first by ``plain`` keeps it; the others,
-    and those that draw a real entity, draw again.
+    and those that draw a real entity, draw again.  After a few attempts surrogates become longer,
+    so that there are some left even if the corpus holds every short one.
     """
     pending, assigned, attempt = entities, None, 0
     real = entities.select("kind", F.col("plain").alias("surrogate"))
     while assigned is None or not pending.isEmpty():
         drawn = pending.withColumn("digest", _digest(key, F.col("kind"), F.col("plain"), attempt))
-        drawn = drawn.withColumn("fresh", _redrawn(F.col("plain"), F.col("digest")))
+        drawn = drawn.withColumn("fresh", _redrawn(F.concat("plain", F.lit("0" * _more(attempt))), F.col("digest")))
         drawn = stored(drawn.select("kind", "plain", _surrogate(key, F.col("kind"), F.col("plain"), attempt).alias("surrogate")), "drawn")
         taken = real if assigned is None else real.union(assigned.select("kind", "surrogate"))
         won = stored(drawn.groupBy("kind", "surrogate").agg(F.min("plain").alias("plain"))
@@ -155,11 +170,12 @@ def _laid_out(kind: Column, mention: Column, surrogate: Column) -> Column:
     def place(c: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substring(mention, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
         return F.when(c.rlike(r"[\p{L}\p{N}]"), F.substring(surrogate, before + 1, F.lit(1))).otherwise(c)
+    rest = F.substring(surrogate, F.length(F.regexp_replace(mention, r"[^\p{L}\p{N}]", "")) + 1, F.length(surrogate))
     label = F.regexp_extract(mention, f"^(?i:{_LABEL})", 0)
     title = F.regexp_extract(mention, f"^{_TITLE}", 0)
     return (F.when(kind.isin("email", "ip"), surrogate).when(kind == "secret", F.concat(label, surrogate))
             .when(kind == "name", F.concat(title, F.substring(surrogate, 3, 1000)))
-            .otherwise(F.array_join(F.transform(F.split(mention, ""), place), "")))
+            .otherwise(F.concat(F.array_join(F.transform(F.split(mention, ""), place), ""), rest)))
 
 
 def find_mentions(text: Column) -> Column:

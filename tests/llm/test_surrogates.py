@@ -31,3 +31,17 @@ def test_no_two_entities_share_a_surrogate(spark):
     rows = assign_surrogates(real, "key").collect()
     assert len({r.plain for r in rows}) == len({r.surrogate for r in rows}) == 300
     assert not {r.plain for r in rows} & {r.surrogate for r in rows}
+
+
+def test_surrogates_grow_when_all_short_ones_are_real(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(f"mail {a}@{b}.com now",) for a in letters for b in letters]
+    got = [r.text.split()[1] for r in replace_private(spark.createDataFrame(rows, "text string"), "key").collect()]
+    assert len(set(got)) == len(rows) and not {f"mail {m} now" for m in got} & {r[0] for r in rows}
+
+
+def test_long_texts_without_a_break(spark):
+    """Made-up addresses without an end: many labels, many dots before the sign, many signs."""
+    rows = [("a@b" + ".c" * 20_000,), ("a." * 20_000 + "b@c.com",), ("a@" * 20_000,), ("1-" * 20_000,), ("password=" + "x" * 100_000,)]
+    got = replace_private(spark.createDataFrame(rows, "text string"), "key").collect()
+    assert len(got) == 5 and not any(r.text == rows[0][0] for r in got)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import reports, timeline
+from reelrank.operators.user_tables import store_by_user
 from reelrank.operators.validate import valid_ratings
 from reelrank.plans import activity
 from reelrank.plans.submissions import timed_new_ratings
@@ -97,3 +98,17 @@ def test_genres_of_odd_texts(spark):
     rows = [(None,), ("",), (" | |",), ("Drama|drama | COMEDY|",), ("(none)",)]
     got = [r[0] for r in spark.createDataFrame(rows, "genres string").select(reports.genre_list("genres")).collect()]
     assert got == [["(none)"], ["(none)"], ["(none)"], ["drama", "comedy"], ["(none)"]]
+
+
+def test_tables_by_user_join_and_group_without_a_shuffle(spark, tmp_path):
+    """One user has a third of all rows and is kept apart."""
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 7, id % 500) user_id", "id % 97 movie_id", "1.0 rating")
+    stored = store_by_user(rows, "by_user_test", str(tmp_path), 8)
+    assert {r.user_id for r in stored.active().select("user_id").distinct().collect()} == {7}
+    assert stored.regular().count() + stored.active().count() == 9000
+    profiles = stored.regular().groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"))
+    joined = stored.regular().join(profiles.hint("merge"), "user_id")
+    for plan in (profiles, joined):
+        assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+    got = {r.user_id: r.n for r in stored.per_user(F.count("*").alias("n")).collect()}
+    assert got == {r.user_id: r["count"] for r in rows.groupBy("user_id").count().collect()}

@@ -17,6 +17,9 @@ PAYLOAD_SCHEMA = "struct<ratings: array<string>>"
 #: One element, values kept as text so numbers and numeric strings parse alike.
 ELEMENT_SCHEMA = "struct<userId: string, movieId: string, rating: string>"
 
+#: Standard JSON, without the liberties that the parser takes by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def unique_deliveries(payloads: DataFrame) -> DataFrame:
     """One row per ``payload_id``; redelivered copies are identical, so any one is kept.
@@ -31,15 +34,18 @@ def _strict_elements(payload: Column) -> Column:
     """The elements of a payload's ratings as (JSON text, whether it is an object).
 
     In brackets the payload must be the only element, which rules out further text after
-    it.  The variant parser takes standard JSON only and tells objects from strings that
-    hold one; the values stay as written.  NULL for anything but an object with an array.
+    it.  Only standard JSON is taken; keys may repeat, and the last one counts.  The values stay
+    as written.  NULL for anything but an object with an array.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    whole = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    kinds = F.transform(F.try_variant_get(wrapped, "$[0].ratings", "array<variant>"),
+    wrapped = F.concat(F.lit("["), payload, F.lit("]"))
+    whole = F.size(F.from_json(wrapped, "array<string>", STRICT)) == 1
+    texts = F.from_json(wrapped, f"array<{PAYLOAD_SCHEMA}>", STRICT)[0]["ratings"]
+    array = F.from_json(wrapped, "array<struct<ratings: string>>", STRICT)[0]["ratings"]
+    # The variant parser tells objects from strings that hold one, but refuses elements with repeated keys.
+    kinds = F.transform(F.try_variant_get(F.try_parse_json(array), "$", "array<variant>"),
                         lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    texts = F.from_json(payload, PAYLOAD_SCHEMA).getField("ratings")
-    return F.when(whole & kinds.isNotNull(), F.arrays_zip(texts.alias("raw"), kinds.alias("is_object")))
+    looks = F.transform(texts, lambda t: F.coalesce(t.startswith("{"), F.lit(False)))
+    return F.when(whole & texts.isNotNull(), F.arrays_zip(texts.alias("raw"), F.coalesce(kinds, looks).alias("is_object")))
 
 
 def parse_payload_elements(payloads: DataFrame) -> DataFrame:

@@ -191,3 +191,15 @@ def test_upload_files_from_a_folder(spark, tmp_path):
         apply_on_error(rows, "raise")
     single = parse_upload_lines(read_upload_files(spark, str(tmp_path / "user_id=7"), user_id=99))
     assert {r.user_id for r in single.collect()} == {99}
+
+
+def test_repeated_keys_do_not_spoil_a_payload(spark):
+    """Made-up payloads: a key repeated beside the ratings, in a rating, and strings that only look like ratings."""
+    from reelrank.sources.payloads import parse_payload_elements
+    good = '{"userId": 1, "movieId": 2, "rating": 3.5'
+    payloads = [(1, '{"ratings": [%s}], "note": 1, "note": 2}' % good), (2, '{"ratings": [%s, "x": 1, "x": 2}]}' % good),
+                (3, '{"ratings": ["{\\"userId\\": 1}", %s}]}' % good), (4, '{"ratings": [%s}]} {}' % good), (5, "{'ratings': []}")]
+    got = parse_payload_elements(spark.createDataFrame(payloads, "payload_id long, payload string")).collect()
+    assert sorted((r.payload_id, r.element_no, r.rating, r.error) for r in got if r.payload_id < 4) == [
+        (1, 0, 3.5, None), (2, 0, 3.5, None), (3, 0, None, "bad_user_id"), (3, 1, 3.5, None)]
+    assert {(r.payload_id, r.error) for r in got if r.payload_id > 3} == {(4, "bad_payload"), (5, "bad_payload")}

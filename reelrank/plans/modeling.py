@@ -54,8 +54,11 @@ def _key(spark: SparkSession, data_dir: str, *extra, names: tuple[str, ...] = ("
     return (spark.sparkContext.applicationId, data_dir, *state, *extra)
 
 
-def recommender(spark: SparkSession, data_dir: str, params: AlsParams = AlsParams()) -> Recommender:
-    """The recommender built from ``data_dir`` in this application, building it once."""
+def recommender(spark: SparkSession, data_dir: str, params: AlsParams = AlsParams(), serving: str | None = None) -> Recommender:
+    """The recommender built from ``data_dir`` in this application, building it once.
+
+    With ``serving``, the folder that records models put into service, it answers from the newest of those.
+    """
     movies = tables.movies(spark, data_dir)
     key = _key(spark, data_dir, params)
     path = _BUILT.get(key)
@@ -63,7 +66,7 @@ def recommender(spark: SparkSession, data_dir: str, params: AlsParams = AlsParam
         path = new_workspace(spark, "recommender")
         _build(spark, movies, tables.ratings(spark, data_dir), path, params)
         _BUILT[key] = path
-    return Recommender(spark, path, movies, params)
+    return Recommender(spark, path, movies, params, serving)
 
 
 def build_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +97,9 @@ def _titled(ranked: DataFrame, movies: DataFrame) -> DataFrame:
     return ranked.join(movies.select("movie_id", "title"), "movie_id")
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_users(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Flagship: titled top-N recommendations for every top-N request, also written as JSON records."""
-    rec = recommender(spark, data_dir)
+    rec = recommender(spark, data_dir, serving=serving)
     reqs = tables.top_requests(spark, data_dir).select("request_id", "user_id", F.col("n_movies").alias("n"))
     ranked = top_n(spark, rec.model(), reqs, ["request_id", "user_id"])
     out = new_workspace(spark, "recommend_for_users")
@@ -106,9 +109,9 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def predict_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_requested_pairs(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Each prediction request answered by the model, -1 for cold pairs."""
-    rec = recommender(spark, data_dir)
+    rec = recommender(spark, data_dir, serving=serving)
     reqs = tables.prediction_requests(spark, data_dir).select("request_id", "user_id", "movie_id")
     return predict_or_default(rec.model(), reqs).select("request_id", "user_id", "movie_id", "prediction", "is_cold")
 

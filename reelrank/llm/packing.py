@@ -33,8 +33,10 @@ GROUP = 100_000
 POOL = 4_000_000
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Blanks beside other white space, and white space outside ASCII.
-_UNEVEN = r"^ | $| \s|\s |[\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: A text's own mark of the end of a text is one token, the next after all others.
+END_MARK = "<|endoftext|>"
+#: Blanks beside other white space, white space outside ASCII, and the end mark.
+_UNEVEN = r"<\|endoftext\|>|^ | $| \s|\s |[\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def default_ranks() -> str:
@@ -52,7 +54,7 @@ class TextEncoder:
 
     The vocabulary's split pattern never joins what stands before a blank between two words
     with what follows, so a text can be encoded word by word, each with its blank.  Texts
-    with other white space beside a blank are encoded at one go.
+    with other white space beside a blank, or with the mark of a text's end, are encoded at one go.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -63,7 +65,8 @@ class TextEncoder:
         return {"ranks": self.ranks, "_encoding": None}
 
     def _start(self) -> None:
-        self._encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=self.ranks,
+                                           special_tokens={END_MARK: len(self.ranks)})
         self.size = np.zeros(max(self.ranks.values()) + 1, np.int64)
         self.size[list(self.ranks.values())] = [len(token) for token in self.ranks]
         self.reader = WordReader(b" ", fold_case=False)
@@ -108,7 +111,8 @@ class TextEncoder:
             if len(whole):
                 parts = np.split(ids, bounds[1:-1])
                 for i in whole:
-                    parts[i] = self._encode(data[offsets[i]:offsets[i + 1]].tobytes())
+                    whole_text = data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
+                    parts[i] = np.array(self._encoding.encode(whole_text, allowed_special="all"), np.uint32)
                 ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
             yield ids, bounds
 
@@ -277,15 +281,16 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAP
     """Tokenise and pack all documents: the pieces with their places, and the pieces with their ids.
 
     A null text is an empty document of one closing id.  Extra columns are left out.
-    :func:`assemble_sequences` joins the two into sequences.
+    ``row`` tells pieces apart, also those of repeated rows and of documents without an id;
+    :func:`assemble_sequences` joins the two tables by it.
     """
-    pieces = stored(token_pieces(docs, ranks, capacity), "pieces")
-    return place_pieces(pieces.drop("ids"), capacity), pieces.select("doc_id", "piece", "ids")
+    pieces = stored(token_pieces(docs, ranks, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return place_pieces(pieces.drop("ids"), capacity), pieces.select("row", "ids")
 
 
 def assemble_sequences(places: DataFrame, tokens: DataFrame) -> DataFrame:
     """The token ids of each sequence, end to end, and the documents in it."""
-    parts = places.join(tokens, ["doc_id", "piece"]).groupBy("sequence_id").agg(
+    parts = places.join(tokens, "row").groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     return parts.select("sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"))

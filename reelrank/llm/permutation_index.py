@@ -23,6 +23,7 @@ RERANKED = 0.3
 AT_LEAST = 200
 #: Queries searched for in one pass over the table, which bounds what is broadcast.
 QUERIES_PER_PASS = 5_000
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def usable(vector: Column) -> Column:
@@ -67,28 +68,24 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, vec_id: str
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id.
     A query is no neighbour of its own, while copies under other ids are.  Vectors that are null,
-    zero or not finite take no part, nor do those whose length is not the most frequent one.
+    zero or not finite take no part.  Vectors are compared with those of their own length.
     """
     rows = table.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("query"))
     rows = rows.where(usable(F.col("vector")))
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("rows"), F.count_if("query").alias("queries")).orderBy(F.desc("rows"), "size").first()
-    fields = "query_id long, vec_id long, score double"
-    if sizes is None:
-        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == sizes["size"])
-    pivots = _matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()["vector"].combine_chunks())
-    passes = sizes.queries // QUERIES_PER_PASS + 1
-    found = None
-    for number in range(passes):
-        part = rows.where("query").where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).toArrow()
-        near = _search(rows.select("vec_id", "vector"), part, pivots, k, fields)
-        found = near if found is None else found.union(near)
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count_if("query").alias("queries")).where("queries > 0")
+    found = table.sparkSession.createDataFrame([], _FOUND)
+    for size, queries in sizes.orderBy("size").collect():
+        alike = rows.where(F.size("vector") == size)
+        pivots = _matrix(alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()["vector"].combine_chunks())
+        passes = queries // QUERIES_PER_PASS + 1
+        for number in range(passes):
+            part = alike.where("query").where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).toArrow()
+            found = found.union(_search(alike.select("vec_id", "vector"), part, pivots, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(rows: DataFrame, queries: pa.Table, pivots: np.ndarray, k: int, fields: str) -> DataFrame:
+def _search(rows: DataFrame, queries: pa.Table, pivots: np.ndarray, k: int) -> DataFrame:
     ids, vectors = queries["vec_id"].to_numpy(), np.empty((0, pivots.shape[1]))
     if len(ids):
         vectors = _matrix(queries["vector"].combine_chunks())
@@ -104,8 +101,11 @@ def _search(rows: DataFrame, queries: pa.Table, pivots: np.ndarray, k: int, fiel
             own, block = batch.column(0).to_numpy(), _matrix(batch.column(1))
             postings = Postings(pivot_order(block, pivots, ordered), len(pivots))
             take = min(len(own), max(AT_LEAST, int(RERANKED * len(own))))
+            by_id = np.empty(len(own), np.int64)
+            by_id[np.argsort(own, kind="stable")] = np.arange(len(own))
             for i, (query, order) in enumerate(zip(queries, orders, strict=True)):
-                near = np.argpartition(postings.footrule(order), take - 1)[:take]
+                # Of equally near orders the smaller id comes first.
+                near = np.argpartition(postings.footrule(order).astype(np.int64) * len(own) + by_id, take - 1)[:take]
                 near = near[own[near] != ids[i]]
                 away = np.sqrt(((block[near] - query) ** 2).sum(axis=1))
                 all_ids, all_away = np.concatenate([best_ids[i], own[near]]), np.concatenate([best[i], away])
@@ -116,4 +116,4 @@ def _search(rows: DataFrame, queries: pa.Table, pivots: np.ndarray, k: int, fiel
             [pa.array(ids[query]), pa.array(best_ids[query, place]), pa.array(best[query, place])],
             names=["query_id", "vec_id", "score"])
 
-    return rows.mapInArrow(search, fields)
+    return rows.mapInArrow(search, _FOUND)

@@ -77,7 +77,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     places, _ = pack_documents(read_table(spark, data_dir, "documents"), read_ranks(default_ranks()))
-    return places
+    return places.drop("row")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

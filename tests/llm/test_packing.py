@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelrank.llm.packing import (TextEncoder, assemble_sequences, default_ranks, pack_documents, plan_packing, read_ranks)
@@ -25,16 +26,16 @@ def test_plan_fills_sequences_without_gaps(counts):
 
 
 def test_ids_equal_those_of_the_whole_text(documents):
-    texts = [r.text for r in documents.collect()] + ["", None, " a", "a  b", "a \n b", "it's 12　   x", "<|endoftext|> é\n", "a\nb c"]
+    texts = [r.text for r in documents.collect()] + ["", None, " a", "a  b", "a \n b", "it's 12　   x", "<|endoftext|> é\n", "a<|endoftext|><|endoftext|> b", "<|endoftext|", "a\nb c"]
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     got = [ids.tolist() for block, bounds in TextEncoder(read_ranks(default_ranks())).encode_blocks(pa.array(texts))
            for ids in np.split(block, bounds[1:-1])]
     assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_sequences_hold_every_piece(odd_documents):
-    places, tokens = pack_documents(odd_documents.dropDuplicates(["doc_id"]), read_ranks(default_ranks()), 64)
+    nameless = odd_documents.where("doc_id > 4").withColumn("doc_id", F.lit(None).cast("long"))
+    places, tokens = pack_documents(odd_documents.union(nameless), read_ranks(default_ranks()), 64)
     sequences = {r.sequence_id: bytes(r.ids) for r in assemble_sequences(places, tokens).collect()}
     rows = places.collect()
     for r in rows:

@@ -27,3 +27,14 @@ def test_odd_vectors(spark):
     got = nearest_vectors(table, F.col("vec_id") % 100 == 0).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in got] == [(0, 1, 1, 0.0), (0, 2, 2, 0.0)]
     assert nearest_vectors(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_ties_go_to_smaller_ids(spark):
+    """Two thousand copies of a vector, and queries of another length that have neighbours of their own."""
+    table = spark.range(2000).selectExpr("id * 2 vec_id", "array(0.5f, 1f) embedding").union(
+        spark.range(3).selectExpr("10000 + id * 100", "array(1f, 1f, cast(id as float))")).repartition(3, F.expr("vec_id % 7"))
+    got: dict = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got[0] == list(range(2, 22, 2)) and got[100] == list(range(0, 20, 2))
+    assert got[10000] == [10100, 10200] and got[10100] == [10000, 10200]

@@ -5,6 +5,9 @@ number's digits), so differently written mentions of one entity share a surrogat
 surrogate comes from a keyed hash and keeps the kind, script, letter case, gender of a
 title and layout.  Surrogates are checked against each other and against all real entities,
 and drawn again until no two entities share one.
+
+Given names and surnames are entities of their own, so a person keeps one name however it is
+put, and is also found without a title further on in the document.
 """
 
 from __future__ import annotations
@@ -18,20 +21,21 @@ from reelrank.llm.storage import stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Señora|Sra|Г-жа"
-_TITLE = rf"(?:Mr|Herr|Monsieur|Señor|Г-н|{_FEMALE})\.? "
+_TITLE = rf"(?:(?:Mr|Herr|Monsieur|Señor|Г-н|Dr|Prof|{_FEMALE})\.? ){{1,3}}+"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}-]+"
 _LABEL = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
 
 #: What is looked for, in order of precedence where two begin at the same place.  Repeated groups are bounded,
 #: as each repeat takes a call in Java; a domain has 127 labels at most.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,512}+@[\p{L}\p{N}-]{1,512}+(?:\.[\p{L}\p{N}-]++){1,126}",
-    "secret": rf"(?<!\p{{L}})(?i:{_LABEL})[^\s\"',;]{{6,}}",
+    "secret": rf"(?<!\p{{L}})(?i:{_LABEL})(?:(?<!:\s)|(?=\S*[^\p{{L}}\s.,;:!?]))[^\s\"',;]{{6,}}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\d+.-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d+(])(?:(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4})(?!\d)",
-    "name": rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
+    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 #: So many characters of a surrogate are drawn.
@@ -40,13 +44,14 @@ _DRAWN = 128
 _GROWING = 3
 #: Every mention has one of these characters or parts of titles.  Most texts have none, which is quick to tell.
 _HINT = "[0-9@=:]"
-_TITLE_HINTS = ("Mr", "Ms", "Mme", "Miss", "Madame", "Mademoiselle", "Monsieur", "Herr", "Frau", "Señor", "Sra", "Г-")
+_TITLE_HINTS = ("Mr", "Ms", "Mme", "Miss", "Madame", "Mademoiselle", "Monsieur", "Herr", "Frau", "Señor", "Sra", "Г-",
+                "Dr", "Prof")
 
 _DIGITS = "0123456789"
 _LATIN = "abcdefghijklmnopqrstuvwxyz"
 _CYRILLIC = "абвгдежзийклмнопрстуфхцчшщыэюя"
 _GREEK = "αβγδεζηθικλμνξοπρστυφχψω"
-#: Given names by script and gender; surnames are drawn letter by letter.
+#: Given names by script and gender, of which more are hyphenated at each attempt; surnames are drawn letter by letter.
 _GIVEN = {
     ("latin", "f"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
     ("latin", "m"): ["Adam", "Daniel", "Felix", "Jonas", "Lucas", "Martin", "Oscar", "Simon"],
@@ -65,11 +70,10 @@ def _only_digits(text: Column) -> Column:
 
 
 def _plain(kind: Column, mention: Column) -> Column:
-    """The form that all mentions of an entity share.  A name's also tells the title's gender."""
-    gender = F.when(mention.rlike(f"^(?:{_FEMALE})"), "f ").otherwise("m ")
+    """The form that all mentions of an entity share.  A name's goes without its title."""
     return (F.when(kind == "email", F.lower(mention))
             .when(kind == "secret", F.regexp_replace(mention, f"^(?i:{_LABEL})", ""))
-            .when(kind == "name", F.concat(gender, F.regexp_replace(mention, f"^{_TITLE}", "")))
+            .when(kind == "name", F.regexp_replace(mention, f"^{_TITLE}", ""))
             .when(kind == "iban", F.regexp_replace(mention, " ", ""))
             .when(kind == "ip", mention)
             .otherwise(_only_digits(mention)))
@@ -109,15 +113,24 @@ def _redrawn(text: Column, digest: Column) -> Column:
     return F.rpad(new, F.length(text), new)
 
 
-def _name(plain: Column, digest: Column, more: int) -> Column:
-    """A given name of the same gender and script if there was one, and a redrawn surname."""
-    gender, full = F.substring(plain, 1, 1), F.substring(plain, 3, 1000)
-    script = F.when(full.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    given = F.coalesce(*[
-        F.when((script == s) & (gender == g), F.element_at(F.array(*map(F.lit, names)), _drawn(digest, F.lit(39)) % len(names) + 1))
-        for (s, g), names in _GIVEN.items()])
-    surname = _redrawn(F.concat(F.regexp_extract(full, r"(\S+)$", 1), F.lit("a" * more)), digest)
-    return F.concat(gender, F.lit(" "), F.when(full.contains(" "), F.concat(given, F.lit(" "), surname)).otherwise(surname))
+def _entities(kind: Column, mention: Column, plain: Column) -> Column:
+    """What a mention names: (kind, plain) of itself, or those of a person's given name and surname.
+
+    A given name's kind tells the gender of the title; one without a gender counts as male.
+    """
+    given = F.when(mention.rlike(rf"(?:^|\. |^\p{{L}}+ )(?:{_FEMALE})\b"), "given f").otherwise("given m")
+    words = F.split(plain, " ")
+    names = F.transform(words, lambda word, i: F.struct(F.when(i == F.size(words) - 1, "surname").otherwise(given).alias("kind"), word.alias("plain")))
+    return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), plain.alias("plain"))))
+
+
+def _given(kind: Column, plain: Column, digest: Column, attempt: int) -> Column:
+    """A given name of the same gender and script, hyphenated from ``attempt`` + 1 names."""
+    script = F.when(plain.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    return F.coalesce(*[
+        F.when((script == s) & (kind == f"given {gender}"), F.concat_ws("-", *(
+            F.element_at(F.array(*map(F.lit, names)), _drawn(digest, F.lit(i)) % len(names) + 1) for i in range(attempt + 1))))
+        for (s, gender), names in _GIVEN.items()])
 
 
 def _digest(key: str, kind: Column, text: Column, attempt: int) -> Column:
@@ -139,7 +152,8 @@ def _surrogate(key: str, kind: Column, plain: Column, attempt: int) -> Column:
     card = F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0")))) % 10).cast("string"))
     kept = F.when(kind == "iban", 2).when(kind == "phone", 1).otherwise(0)
     return (F.when(kind == "email", email).when(kind == "ip", F.array_join(octets, ".")).when(kind == "card", card)
-            .when(kind == "name", _name(plain, digest, more))
+            .when(kind.startswith("given"), _given(kind, plain, digest, attempt))
+            .when(kind == "surname", _redrawn(F.concat(plain, F.lit("a" * more)), digest))
             .otherwise(F.concat(F.substring(plain, F.lit(1), kept), F.substring(fresh, kept + 1, F.length(fresh)))))
 
 
@@ -174,7 +188,7 @@ def _laid_out(kind: Column, mention: Column, surrogate: Column) -> Column:
     label = F.regexp_extract(mention, f"^(?i:{_LABEL})", 0)
     title = F.regexp_extract(mention, f"^{_TITLE}", 0)
     return (F.when(kind.isin("email", "ip"), surrogate).when(kind == "secret", F.concat(label, surrogate))
-            .when(kind == "name", F.concat(title, F.substring(surrogate, 3, 1000)))
+            .when(kind == "name", F.concat(title, surrogate))
             .otherwise(F.concat(F.array_join(F.transform(F.split(mention, ""), place), ""), rest)))
 
 
@@ -199,14 +213,22 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     mentions = (marked.select("_row", F.explode(F.array_distinct("_found")).alias("mention")).distinct()
                 .withColumn("kind", _kind(F.col("mention"))).withColumn("plain", _plain(F.col("kind"), F.col("mention")))
                 .where((F.col("kind") != "card") | (_luhn(F.col("plain")) == 0)))
-    mentions = stored(mentions, "mentions")
-    named = assign_surrogates(mentions.select("kind", "plain").distinct(), key)
-    swaps = (mentions.join(named, ["kind", "plain"])
-             .select("_row", "mention", _laid_out(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("instead"))
+    parts = stored(mentions.select("_row", "mention", F.col("kind").alias("of"), F.posexplode(_entities(F.col("kind"), F.col("mention"), F.col("plain"))))
+                   .select("_row", "mention", "of", "pos", "col.kind", "col.plain"), "mentions")
+    named = stored(parts.join(assign_surrogates(parts.select("kind", "plain").distinct(), key), ["kind", "plain"]), "named")
+    new = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "surrogate"))), lambda p: p["surrogate"]), " ")
+    swaps = (named.groupBy("_row", "mention", "of").agg(new.alias("surrogate"))
+             .select("_row", "mention", _laid_out(F.col("of"), F.col("mention"), F.col("surrogate")).alias("instead"))
              .groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("mention", "instead"))).alias("_swaps")))
+    people = (named.where("of = 'name'").groupBy("_row", "plain").agg(F.min("surrogate").alias("surrogate"))
+              .groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("plain", "surrogate"))).alias("_people")))
     pieces = F.zip_with(F.split(body, ANY, -1), F.transform("_found", lambda m: F.coalesce(F.col("_swaps")[m], m)),
                         lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    swapped = (marked.join(swaps, "_row", "left")
+    # Between words and what separates them; names of people mentioned with a title are replaced wherever they stand.
+    words = F.transform(F.split(F.array_join(pieces, ""), r"(?<=[\p{L}-])(?![\p{L}-])|(?<![\p{L}-])(?=[\p{L}-])"),
+                        lambda word: F.coalesce(F.col("_people")[word], word))
+    replaced = F.when(F.col("_people").isNull(), F.array_join(pieces, "")).otherwise(F.array_join(words, ""))
+    swapped = (marked.join(swaps, "_row", "left").join(people, "_row", "left")
                .withColumn("n_private", F.size(F.filter("_found", lambda m: F.coalesce(F.col("_swaps")[m].isNotNull(), F.lit(False)))))
-               .withColumn(text, F.when(F.col("_swaps").isNull(), body).otherwise(F.array_join(pieces, ""))))
+               .withColumn(text, F.when(F.col("_swaps").isNull(), body).otherwise(replaced)))
     return clean.unionByName(swapped.select(*others, "n_private"))

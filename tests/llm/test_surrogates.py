@@ -45,3 +45,17 @@ def test_long_texts_without_a_break(spark):
     rows = [("a@b" + ".c" * 20_000,), ("a." * 20_000 + "b@c.com",), ("a@" * 20_000,), ("1-" * 20_000,), ("password=" + "x" * 100_000,)]
     got = replace_private(spark.createDataFrame(rows, "text string"), "key").collect()
     assert len(got) == 5 and not any(r.text == rows[0][0] for r in got)
+
+
+def test_a_person_keeps_one_name(spark):
+    """Made-up people: with and without title and given name, in the genitive, and a relative."""
+    text = ("Mrs. Anna Petrova met Dr. Petrova's son. Anna Petrova and Mr. Ivan Petrova left; Petrova-Lee stayed. "
+            "Prof. Dr. O'Brien too. The secret: everything he knew.")
+    rows = replace_private(spark.createDataFrame([(text,), ("Petrova is a town.",)], "text string"), "key").collect()
+    new = next(r.text for r in rows if r.n_private)
+    found = re.fullmatch(r"Mrs\. (\S+) (\S+) met Dr\. (\S+)'s son\. (\S+) (\S+) and Mr\. (\S+) (\S+) left; Petrova-Lee stayed\. "
+                         r"Prof\. Dr\. (\S+) too\. The secret: everything he knew\.", new)
+    anna, *surnames = found[1], found[2], found[3], found[5], found[7]
+    assert len(set(surnames)) == 1 and surnames[0] != "Petrova" and anna == found[4] != "Anna"
+    assert found[6] not in ("Ivan", anna) and found[8] != "O'Brien" and found[8][1] == "'"
+    assert "Petrova is a town." in [r.text for r in rows]

@@ -134,12 +134,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     found = None
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).toArrow()
-        matches = _search(rows, Benchmark(part["item_id"].to_pylist(), part["text"].combine_chunks()), coverage, fields)
+        matches = _search(rows, Benchmark(part["item_id"].to_pylist(), part["text"].combine_chunks()), coverage, fields, part["item_id"].type)
         found = matches if found is None else found.union(matches)
     return found.select("doc_id", "item_id", "coverage", "tiles")
 
 
-def _search(rows: DataFrame, benchmark: Benchmark, coverage: float, fields: str) -> DataFrame:
+def _search(rows: DataFrame, benchmark: Benchmark, coverage: float, fields: str, item_type: pa.DataType) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def _search(rows: DataFrame, benchmark: Benchmark, coverage: float, fields: str)
             tiles = [[{"doc_word": d, "item_word": i, "words": n} for d, i, n in x[3]] for x in found]
             kind = pa.list_(pa.struct([("doc_word", pa.int64()), ("item_word", pa.int64()), ("words", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([known.ids[x[1]] for x in found], pa.int64()),
+                [pa.array([known.ids[x[1]] for x in found], item_type),
                  batch.column(0).take(pa.array([x[0] for x in found], pa.int64())),
                  pa.array([x[2] for x in found], pa.float64()), pa.array(tiles, kind)],
                 names=["item_id", "doc_id", "coverage", "tiles"])

@@ -14,3 +14,11 @@ def test_reordered_and_partial_passages(spark):
     assert all(r.coverage == 1 for r in found.values()) and len(found[2, 9].tiles) == 2
     assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {3, 4, 5, 6}
     assert find_contamination(docs, items.where("false")).count() == 0
+
+
+def test_text_ids_and_repeated_rows(spark):
+    benchmark = spark.createDataFrame([("q1", "one two three four five six"), ("q2", "too short"), (None, None)], "item_id string, text string")
+    docs = spark.createDataFrame([("a", "so: One two three, four five six!"), ("a", "so: One two three, four five six!"), ("b", None)],
+                                 "doc_id string, text string")
+    assert [(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()] == [("a", "q1")] * 2
+    assert find_contamination(docs, benchmark.limit(0)).count() == 0 == find_contamination(docs.limit(0), benchmark).count()

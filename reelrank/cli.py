@@ -13,14 +13,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from reelrank.plans import evaluation, jobs, modeling, serving, submissions
+from reelrank.plans import activity, discovery, evaluation, jobs, modeling, serving, submissions
 from reelrank.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
     """Every job taking ``(spark, data_dir)``, by name."""
     found = {}
-    for module in (jobs, submissions, modeling, evaluation, serving, stream_jobs):
+    for module in (jobs, submissions, activity, discovery, modeling, evaluation, serving, stream_jobs):
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == module.__name__:
                 code = getattr(fn, "__code__", None)

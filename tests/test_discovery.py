@@ -5,7 +5,6 @@ import random
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from reelrank.operators.likes import liked_together, likes, movie_reach
 from reelrank.operators.titles import similar_titles

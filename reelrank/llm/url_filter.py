@@ -26,13 +26,14 @@ class Rule(NamedTuple):
 
 
 class _Node:
-    """Children by label or segment.  ``open_ends`` has the rules whose last segment may go on."""
+    """Children by label or segment.  ``open_ends`` has the rules whose last segment may go on, ``longest`` at most."""
 
-    __slots__ = ("children", "open_ends", "paths")
+    __slots__ = ("children", "longest", "open_ends", "paths")
 
     def __init__(self):
         self.children: dict[str, _Node] = {}
         self.open_ends: dict[str, Rule] = {}
+        self.longest = -1
         self.paths: _Node | None = None
 
 
@@ -55,6 +56,7 @@ class UrlTrie:
                 node = node.children.setdefault(segment, _Node())
             if last not in node.open_ends or rule.verdict == "block":
                 node.open_ends[last] = rule
+                node.longest = max(node.longest, len(last))
 
     def match(self, host: str, path: str) -> Rule | None:
         node, best = self.root, None
@@ -70,9 +72,10 @@ class UrlTrie:
     def _longest(node: _Node, path: str) -> Rule | None:
         best = None
         for segment in path.split("/"):
-            fits = [end for end in node.open_ends if segment.startswith(end)]
-            if fits:
-                best = node.open_ends[max(fits, key=len)]
+            for size in range(min(len(segment), node.longest), -1, -1):
+                if segment[:size] in node.open_ends:
+                    best = node.open_ends[segment[:size]]
+                    break
             node = node.children.get(segment)
             if node is None:
                 break

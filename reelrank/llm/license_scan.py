@@ -58,12 +58,20 @@ class Scanner:
     def detect(self, text: str, numbers: set[int]) -> list[tuple[int, int, Rule]]:
         """Matches of the rules, without those that lie inside one of higher priority."""
         kept: list[tuple[int, int, Rule]] = []
+        starts, reach = np.empty(0, int), np.empty(0, int)
         for number in sorted(numbers):
-            for match in self.rules[number].pattern.finditer(text):
-                start, end = match.span()
-                if not any(a <= start and end <= b for a, b, _ in kept):
-                    kept.append((start, end, self.rules[number]))
-        return sorted(kept, key=lambda x: x[:2])
+            spans = [match.span() for match in self.rules[number].pattern.finditer(text)]
+            if not spans:
+                continue
+            # A match lies inside another if, of those that start no later, one reaches as far.
+            before = np.searchsorted(starts, [start for start, _ in spans], "right")
+            furthest = np.concatenate([[-1], reach])[before]
+            new = [(start, end, self.rules[number]) for (start, end), far in zip(spans, furthest, strict=True) if end > far]
+            if new:
+                kept = sorted(kept + new, key=lambda x: x[:2])
+                starts = np.array([start for start, *_ in kept])
+                reach = np.maximum.accumulate([end for _, end, _ in kept])
+        return kept
 
 
 @cache

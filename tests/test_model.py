@@ -150,3 +150,18 @@ def test_training_on_all_ratings_covers_everyone(spark, small_dir):
     got_movies = {r.id for r in factors.where("side = 'movie'").collect()}
     assert got_users == {r.user_id for r in valid.select("user_id").distinct().collect()}
     assert got_movies == {r.movie_id for r in valid.select("movie_id").distinct().collect()}
+
+
+def test_new_users_get_their_best_movies(spark, small_dir):
+    """Against the dot products of the refitted model; users without a row in training get no list."""
+    _, retrained, assigned, _ = modeling.forms_retrained(spark, small_dir)
+    user_of = {r.form_id: r.user_id for r in assigned.where("is_new").collect()}
+    users, movies = _factors(retrained.model)
+    lists = {}
+    for r in modeling.recommend_new_users(spark, small_dir).orderBy("form_id", "rank").collect():
+        assert r.user_id == user_of[r.form_id]
+        lists.setdefault(r.form_id, []).append((r.rank, r.score))
+    assert lists.keys() == {form for form, user in user_of.items() if user in users}
+    for form, ranked in lists.items():
+        best = sorted((float(users[user_of[form]] @ m) for m in movies.values()), reverse=True)
+        assert [score for _, score in ranked] == pytest.approx([best[rank - 1] for rank, _ in ranked], abs=1e-4)

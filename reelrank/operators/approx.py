@@ -2,13 +2,16 @@
 
 * distinct raters: HyperLogLog++ (``approx_count_distinct``), fixed-size state
   merged across partitions;
-* distinct raters per movie: the same sketch per group;
+* distinct raters per movie: a sketch per group that starts as a short list of hashes
+  and grows with the number of raters, so that many little-rated movies take little memory;
 * most-rated movies: Spark's frequent-items sketch (``approx_top_k``), which tracks
   ``TRACKED_MOVIES`` ids however many there are.
 """
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,9 @@ def approx_distinct_users(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> Data
 
 def approx_raters_per_movie(movies: DataFrame, ratings: DataFrame, rsd: float = PER_MOVIE_RSD) -> DataFrame:
     """Estimated distinct raters of every catalogue movie with at least one rater."""
+    registers = F.lit(min(21, max(4, ceil(2 * log2(1.04 / rsd)))))  # as a power of two; the error is 1.04 / sqrt(registers)
     per_movie = (ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-                 .groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters")))
+                 .groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)).cast("double").alias("n_raters")))
     return per_movie.join(movies.select("movie_id"), "movie_id", "left_semi")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from reelrank.operators.approx import approx_raters_per_movie
 from reelrank.plans import jobs
 
 
@@ -36,3 +37,11 @@ def test_most_rated_within_bound(spark, mid_dir):
     for m, c in exact.items():
         if c > c200 + 0.002 * total:
             assert m in listed
+
+
+def test_raters_of_many_movies_take_little_memory(spark):
+    """Sketches of movies with few raters stay small, and their numbers exact."""
+    ratings = spark.range(6000).selectExpr("id % 3 as user_id", "id div 6 as movie_id")
+    counted = approx_raters_per_movie(ratings.select("movie_id").distinct(), ratings)
+    assert {r.n_raters for r in counted.collect()} == {3.0}
+    assert "ObjectHashAggregate" in counted._jdf.queryExecution().executedPlan().toString()

@@ -2,21 +2,23 @@
 
 :func:`fit_als` trains MLlib's blocked ALS (explicit feedback, regularisation
 scaled by each user's and movie's row count).  :func:`solve_side` performs one
-exact least-squares half step with the other side held fixed; it is used to
-check fitted models and to run ALS from a given starting point, which MLlib
-does not accept.
+exact least-squares half step with the other side held fixed; it is used to check fitted models and to run
+ALS from a given starting point, which MLlib does not accept.
+
+For a half step, ratings are dealt out once, in blocks, and no sums are sent between tasks: the
+vectors of the fixed side are stored in blocks too, and each task reads them beside its ratings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.functions.scalars import value_of
 from reelrank.functions.vectors import RANK, dot
@@ -37,6 +39,19 @@ class AlsParams:
 #: A lighter model: 5 rounds and regularisation 0.01.
 LIGHT_PARAMS = AlsParams(max_iter=5, reg_param=0.01)
 
+#: Ratings to a block of users or movies, once there are more blocks than cores.
+RATINGS_PER_BLOCK = 10_000_000
+#: Ratings gathered in a task before they are dealt out, and before they are summed.
+RATINGS_PER_PIECE = 2_000_000
+RATINGS_AT_ONCE = 2_000_000
+#: Ratings whose products are computed at once.
+PRODUCTS_AT_ONCE = 100_000
+#: Vectors solved for, or handed back to Spark, at once.
+VECTORS_AT_ONCE = 20_000
+
+_CELLS = "key_block int, other_block int, keys array<int>, others array<int>, ratings array<double>"
+_CELL_COLUMNS = ["key_block", "other_block", "keys", "others", "ratings"]
+
 
 def _blocks(spark: SparkSession, params: AlsParams) -> int:
     """User and movie block count: one block per core, so each ALS stage runs in one wave."""
@@ -67,36 +82,181 @@ def train_factor_model(spark: SparkSession, train: DataFrame, params: AlsParams
     return model, FactorModel.from_als(model)
 
 
-# --- exact half steps -----------------------------------------------------
+# --- ratings and vectors in blocks ------------------------------------------
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of ``batches``, lists as arrays that are not copied."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            cells = [column[i] for column in batch.columns]
+            yield tuple(cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py() for cell in cells)
+
+
+def _lists(values: np.ndarray, starts: np.ndarray | tuple = (0,)) -> pa.ListArray:
+    """``values`` as one list from each of ``starts`` up to the next."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Single ratings as pieces of cells, so that few and large rows are dealt out."""
+    def packed() -> pa.RecordBatch:
+        key_block, other_block, *columns = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        pair = key_block.astype(np.int64) * (int(other_block.max()) + 1) + other_block
+        order = np.argsort((pair << 32) + columns[0])
+        starts = np.flatnonzero(np.append(True, np.diff(pair[order]) != 0))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key_block[order[starts]]), pa.array(other_block[order[starts]]), *(_lists(column[order], starts) for column in columns)],
+            names=_CELL_COLUMNS)
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= RATINGS_PER_PIECE:
+            yield packed()
+            held, n = [], 0
+    if n:
+        yield packed()
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of each cell as one row."""
+    pieces: dict[tuple, list] = {}
+    for key_block, other_block, *columns in _rows(batches):
+        pieces.setdefault((key_block, other_block), []).append(columns)
+    for pair, parts in pieces.items():
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([block], pa.int32()) for block in pair), *(_lists(np.concatenate(column)) for column in zip(*parts, strict=True))],
+            names=_CELL_COLUMNS)
+
+
+def _block(column: str, blocks: int):
+    return F.pmod(F.xxhash64(F.col(column).cast("int")), F.lit(blocks)).cast("int")
+
+
+def _dealt(ratings: DataFrame, key: str, other: str, blocks: int) -> DataFrame:
+    """``ratings`` in cells, all those of a block of ``key`` in one partition."""
+    rows = ratings.select(_block(key, blocks).alias("key_block"), _block(other, blocks).alias("other_block"),
+                          F.col(key).cast("int").alias("keys"), F.col(other).cast("int").alias("others"),
+                          F.col("rating").cast("double").alias("ratings")).dropna()
+    return rows.mapInArrow(_pack, _CELLS).repartitionById(blocks, "key_block").mapInArrow(_merge, _CELLS)
+
+
+def _packed(vectors: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Vectors as one row for each block: sorted ids, and the components one vector after the other."""
+    rows = F.array_sort(F.collect_list(F.struct(F.col(key).cast("int").alias("id"), "features")))
+    return vectors.groupBy(_block(key, blocks).alias("block")).agg(rows.alias("v")).select(
+        "block", F.col("v.id").alias("ids"), F.flatten("v.features").alias("features"))
+
+
+def _unpacked(packed: DataFrame, key: str, rank: int) -> DataFrame:
+    """Blocks of vectors as (``key``, features) rows."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, features in _rows(batches):
+            for at in range(0, len(ids), VECTORS_AT_ONCE):
+                some = ids[at:at + VECTORS_AT_ONCE].astype(np.int64)
+                vectors = features[at * rank:(at + len(some)) * rank]
+                yield pa.RecordBatch.from_arrays([pa.array(some), _lists(vectors, np.arange(len(some)) * rank)], names=[key, "features"])
+    return packed.select("ids", "features").mapInArrow(rows, f"{key} bigint, features array<double>")
+
+
+# --- least squares ------------------------------------------------------------
+
+class _Equations:
+    """Normal equations of a block's users or movies, summed as their ratings come in."""
+
+    def __init__(self, rank: int):
+        self.rank = rank
+        rows, columns = np.triu_indices(rank + 1)
+        self.upper = rows * (rank + 1) + columns
+        self.ids, self.place = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.sums = np.zeros((0, len(self.upper)))
+        self.held: list[tuple] = []
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        new = np.setdiff1d(keys, self.ids, assume_unique=True)
+        if len(new):
+            ids = np.append(self.ids, new)
+            place = np.append(self.place, np.arange(len(self.ids), len(ids)))
+            order = np.argsort(ids)
+            self.ids, self.place = ids[order], place[order]
+            self.sums = np.concatenate([self.sums, np.zeros((len(new), self.sums.shape[1]))])
+        return self.place[np.searchsorted(self.ids, keys)]
+
+    def add(self, keys: np.ndarray, others: np.ndarray, ratings: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Take ratings of ``others``; those without a vector don't count."""
+        at = np.minimum(np.searchsorted(ids, others), len(ids) - 1)
+        known = ids[at] == others
+        if not known.all():
+            keys, at, ratings = keys[known], at[known], ratings[known]
+        for begin in range(0, len(keys), RATINGS_AT_ONCE):
+            part = slice(begin, begin + RATINGS_AT_ONCE)
+            self.held.append((keys[part], vectors[at[part]], ratings[part]))
+            if sum(len(piece[0]) for piece in self.held) >= RATINGS_AT_ONCE:
+                self._sum()
+
+    def _sum(self) -> None:
+        """Add the products of the held ratings, in rows of equal width that are filled up with zeros."""
+        keys, vectors, ratings = (np.concatenate(parts) for parts in zip(*self.held, strict=True))
+        self.held = []
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+        counts = np.diff(np.append(starts, len(keys)))
+        width = int(np.clip(counts.mean(), 8, 256))
+        rows = -(-counts // width)
+        sums = np.empty((len(starts), len(self.upper)))
+        cuts = np.flatnonzero(np.diff(np.cumsum(rows) * width // PRODUCTS_AT_ONCE)) + 1
+        for low, high in zip(np.append(0, cuts), np.append(cuts, len(starts)), strict=True):
+            many, first = counts[low:high], np.cumsum(rows[low:high]) - rows[low:high]
+            chosen = order[starts[low]:starts[high - 1] + counts[high - 1]]
+            slot = np.arange(len(chosen)) + np.repeat(first * width - starts[low:high] + starts[low], many)
+            filled = np.zeros((rows[low:high].sum() * width, self.rank + 1))
+            filled[slot, :-1], filled[slot, -1] = vectors[chosen], ratings[chosen]
+            filled = filled.reshape(-1, width, self.rank + 1)
+            products = (filled.transpose(0, 2, 1) @ filled).reshape(len(filled), -1)
+            sums[low:high] = (np.add.reduceat(products, first, axis=0) if len(products) > len(many) else products)[:, self.upper]
+        sums[:, -1] = counts
+        places = self._places(keys[starts])
+        self.sums[places] += sums
+
+    def solve(self, reg: float) -> np.ndarray:
+        """The vectors of ``ids``, one after the other."""
+        if self.held:
+            self._sum()
+        solved, side = np.empty((len(self.ids), self.rank)), self.rank + 1
+        for begin in range(0, len(self.ids), VECTORS_AT_ONCE):
+            sums = self.sums[self.place[begin:begin + VECTORS_AT_ONCE]]
+            full = np.zeros((len(sums), side * side))
+            full[:, self.upper] = sums
+            full = full.reshape(-1, side, side)
+            gram = full[:, :-1, :-1] + np.triu(full[:, :-1, :-1], 1).transpose(0, 2, 1)
+            gram += (reg * sums[:, -1])[:, None, None] * np.eye(self.rank)
+            solved[begin:begin + VECTORS_AT_ONCE] = np.linalg.solve(gram, full[:, :-1, -1:])[:, :, 0]
+        return solved.ravel()
 
-def _normal_sums(v: list, r, rank: int) -> list:
-    """Aggregates of one side's normal equations: the upper triangle of sum v v^T,
-    sum r v and the row count, as plain column arithmetic (whole-stage code generation)."""
-    comps = [v[i] for i in range(rank)]
-    gram = [F.sum(comps[i] * comps[j]).alias(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]
-    rhs = [F.sum(r * comps[i]).alias(f"b{i}") for i in range(rank)]
-    return gram + rhs + [F.count(F.lit(1)).cast("double").alias("n")]
 
+def _half_step(cells: DataFrame, fixed: DataFrame, reg: float, rank: int) -> DataFrame:
+    """New vectors, in blocks, of the side that ``cells`` are dealt by."""
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[int, _Equations] = {}
+        for block, keys, others, ratings, ids, features in _rows(batches):
+            blocks.setdefault(block, _Equations(rank)).add(keys, others, ratings, ids, features.reshape(-1, rank))
+        for block, equations in blocks.items():
+            vectors = equations.solve(reg)
+            if len(vectors):
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), _lists(equations.ids), _lists(vectors)],
+                                                 names=["block", "ids", "features"])
 
-def _stats_array(rank: int):
-    """The summed statistics as one array: full Gram matrix (row-major), right-hand side, count."""
-    gram = [F.col(f"g{min(i, j)}_{max(i, j)}") for i in range(rank) for j in range(rank)]
-    return F.array(*gram, *[F.col(f"b{i}") for i in range(rank)], F.col("n"))
+    # A difference instead of an equality: an equal join would send every vector to every task
+    # through a shuffle, while this one lets each task read the stored table past its own cells.
+    met = fixed.coalesce(1).join(cells, F.col("block") - F.col("other_block") == 0)
+    return met.select("key_block", "keys", "others", "ratings", "ids", "features").mapInArrow(
+        solve, "block int, ids array<int>, features array<double>")
 
 
-def _make_solver(rank: int, reg: float):
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def solve(stats: pd.Series) -> pd.Series:
-        if len(stats) == 0:
-            return pd.Series([], dtype=object)
-        s = np.stack(stats.to_numpy())
-        gram = s[:, : rank * rank].reshape(-1, rank, rank)
-        rhs = s[:, rank * rank: rank * rank + rank]
-        n = s[:, -1]
-        a = gram + (reg * n)[:, None, None] * np.eye(rank)[None, :, :]
-        x = np.linalg.solve(a, rhs[:, :, None])[:, :, 0]
-        return pd.Series(list(x))
-    return solve
+def _block_count(ratings: DataFrame) -> int:
+    return max(ratings.sparkSession.sparkContext.defaultParallelism, ratings.count() // RATINGS_PER_BLOCK + 1)
 
 
 def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, reg: float,
@@ -104,21 +264,14 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, reg:
     """Exact ridge update of every ``key`` vector with the ``other`` side held fixed.
 
     For each ``key`` value with ``n`` rows ``(key, other, r)`` it returns the
-    vector ``x`` minimising ``sum (r - x.v_other)^2 + reg * n * |x|^2``.  The
-    normal equations are summed by one grouped aggregation of plain products
-    (partially aggregated per partition, so a very active user or popular
-    movie is merged from per-partition partial sums); each small system is
-    then solved in Arrow batches with numpy.
+    vector ``x`` minimising ``sum (r - x.v_other)^2 + reg * n * |x|^2``.
 
-    ``ratings``: (key, other, rating); ``fixed``: (other, features).
+    ``ratings``: (key, other, rating), ids within 32 bits; ``fixed``: (other, features).
     Output: (key, features ARRAY<DOUBLE>).
     """
-    vec = fixed.select(F.col(other), F.col("features").alias("_v"))
-    rows = ratings.select(key, other, F.col("rating").cast("double").alias("_r")).join(vec, other, "inner")
-    v = [F.col("_v")[i].cast("double") for i in range(rank)]
-    summed = rows.groupBy(key).agg(*_normal_sums(v, F.col("_r"), rank))
-    solver = _make_solver(rank, reg)
-    return summed.select(key, solver(_stats_array(rank)).alias("features"))
+    blocks = _block_count(ratings)
+    solved = _half_step(_dealt(ratings, key, other, blocks), _packed(fixed, other, blocks), reg, rank)
+    return _unpacked(solved, key, rank)
 
 
 def regularised_loss(ratings: DataFrame, model: FactorModel, reg: float) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import als
 from reelrank.operators.als import regularised_loss, solve_side
 from reelrank.operators.factors import FactorModel, fixed_factor_model
 from reelrank.plans import jobs, modeling
@@ -165,3 +166,29 @@ def test_new_users_get_their_best_movies(spark, small_dir):
     for form, ranked in lists.items():
         best = sorted((float(users[user_of[form]] @ m) for m in movies.values()), reverse=True)
         assert [score for _, score in ranked] == pytest.approx([best[rank - 1] for rank, _ in ranked], abs=1e-4)
+
+
+def test_half_step_sends_no_sums_between_tasks(spark):
+    ratings = spark.createDataFrame([(u, m, float((u * m) % 5 + 1)) for u in range(40) for m in range(u % 7 + 1)],
+                                    "user_id bigint, movie_id bigint, rating double")
+    fixed = fixed_factor_model(ratings)
+    solved = solve_side(ratings, fixed.movies, "user_id", "movie_id", 0.05)
+    assert "sum(" not in solved._jdf.queryExecution().executedPlan().toString()
+    assert solved.count() == 40
+
+
+def test_equations_do_not_depend_on_how_ratings_are_cut(monkeypatch):
+    random = np.random.default_rng(5)
+    ids, vectors = np.arange(0, 60, 2, dtype=np.int32), random.normal(size=(30, 3))
+    keys = np.append(random.integers(0, 9, 400), np.full(300, 4)).astype(np.int32)
+    others, ratings = random.integers(0, 60, 700).astype(np.int32), random.normal(size=700)
+    monkeypatch.setattr(als, "RATINGS_AT_ONCE", 90)
+    monkeypatch.setattr(als, "PRODUCTS_AT_ONCE", 16)
+    equations = als._Equations(3)
+    for part in np.array_split(np.arange(700), 4):
+        equations.add(keys[part], others[part], ratings[part], ids, vectors)
+    solved = equations.solve(0.1).reshape(-1, 3)
+    for key, vector in zip(equations.ids, solved, strict=True):
+        rows = (keys == key) & (others % 2 == 0)  # odd ones have no vector
+        v = vectors[others[rows] // 2]
+        assert np.allclose(vector, np.linalg.solve(v.T @ v + 0.1 * rows.sum() * np.eye(3), v.T @ ratings[rows]))

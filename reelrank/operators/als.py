@@ -2,10 +2,10 @@
 
 :func:`fit_als` trains MLlib's blocked ALS (explicit feedback, regularisation
 scaled by each user's and movie's row count).  :func:`solve_side` performs one
-exact least-squares half step with the other side held fixed; it is used to check fitted models and to run
-ALS from a given starting point, which MLlib does not accept.
+exact least-squares half step with the other side held fixed, and :func:`alternate`
+runs ALS from a given starting point, which MLlib does not accept.
 
-For a half step, ratings are dealt out once, in blocks, and no sums are sent between tasks: the
+For these, ratings are dealt out once, in blocks, and no sums are sent between tasks: the
 vectors of the fixed side are stored in blocks too, and each task reads them beside its ratings.
 """
 
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.scalars import value_of
 from reelrank.functions.vectors import RANK, dot
 from reelrank.operators.factors import FactorModel
+from reelrank.sources import sinks
 
 
 @dataclass(frozen=True)
@@ -259,6 +261,24 @@ def _block_count(ratings: DataFrame) -> int:
     return max(ratings.sparkSession.sparkContext.defaultParallelism, ratings.count() // RATINGS_PER_BLOCK + 1)
 
 
+def alternate(spark: SparkSession, ratings: DataFrame, users: DataFrame, params: AlsParams, out: str) -> FactorModel:
+    """The vectors after ``params.max_iter`` rounds from those of ``users``: movies first, then users, each round.
+
+    Every half step is written as a table under ``out`` and read back: each is computed once,
+    and the lineage does not grow with the rounds.
+    """
+    blocks = _block_count(ratings)
+    by_movie = _dealt(ratings, "movie_id", "user_id", blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    by_user = _dealt(ratings, "user_id", "movie_id", blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    u = sinks.persist_table(spark, _packed(users, "user_id", blocks), f"{out}/start")
+    for r in range(params.max_iter):
+        v = sinks.persist_table(spark, _half_step(by_movie, u, params.reg_param, params.rank), f"{out}/round-{r}/movies")
+        u = sinks.persist_table(spark, _half_step(by_user, v, params.reg_param, params.rank), f"{out}/round-{r}/users")
+    by_movie.unpersist()
+    by_user.unpersist()
+    return FactorModel(_unpacked(u, "user_id", params.rank), _unpacked(v, "movie_id", params.rank), params.rank)
+
+
 def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, reg: float,
                rank: int = RANK) -> DataFrame:
     """Exact ridge update of every ``key`` vector with the ``other`` side held fixed.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scalars import summary_row, value_of
 from reelrank.operators import users
-from reelrank.operators.als import LIGHT_PARAMS, AlsParams, solve_side
+from reelrank.operators.als import LIGHT_PARAMS, AlsParams, alternate, solve_side
 from reelrank.operators.factors import FactorModel, fixed_factor_model
 from reelrank.operators.ingest import RatingsStore, collect_new_ratings
 from reelrank.operators.scoring import evaluate_rmse as _evaluate
@@ -303,26 +303,13 @@ def als_user_half_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_fixed_start(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
-    """Nine ALS rounds from the stand-in vectors: movies first, then users, each round.
-
-    Every half step is written as a table in the run folder and read back:
-    each is computed once, and the lineage does not grow with the rounds.
-    """
-    params = AlsParams()
-    rounds = rounds or params.max_iter
+    """Nine ALS rounds from the stand-in vectors: movies first, then users, each round."""
+    params = AlsParams(max_iter=rounds or AlsParams().max_iter)
     out = new_workspace(spark, "als_fixed_start")
     train = sinks.persist_table(
         spark, jobs.train_test_split(spark, data_dir).where("is_train").select("user_id", "movie_id", "rating"),
         f"{out}/train")
-    start = fixed_factor_model(train)
-    u = start.users
-    for r in range(rounds):
-        v = sinks.persist_table(spark, solve_side(train, u, "movie_id", "user_id", params.reg_param),
-                                f"{out}/round-{r}/movies")
-        u = sinks.persist_table(spark, solve_side(train, v, "user_id", "movie_id", params.reg_param),
-                                f"{out}/round-{r}/users")
-    return (u.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")
-            .unionByName(v.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "features")))
+    return alternate(spark, train, fixed_factor_model(train).users, params, out).factor_rows()
 
 
 # --- resumable ingestion ----------------------------------------------------------

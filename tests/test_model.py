@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import als
-from reelrank.operators.als import regularised_loss, solve_side
+from reelrank.operators.als import alternate, regularised_loss, solve_side
 from reelrank.operators.factors import FactorModel, fixed_factor_model
 from reelrank.plans import jobs, modeling
 
@@ -192,3 +192,15 @@ def test_equations_do_not_depend_on_how_ratings_are_cut(monkeypatch):
         rows = (keys == key) & (others % 2 == 0)  # odd ones have no vector
         v = vectors[others[rows] // 2]
         assert np.allclose(vector, np.linalg.solve(v.T @ v + 0.1 * rows.sum() * np.eye(3), v.T @ ratings[rows]))
+
+
+def test_rounds_from_a_given_start_are_half_steps_in_turn(spark, small_dir, tmp_path):
+    train = jobs.train_test_split(spark, small_dir).where("is_train").select("user_id", "movie_id", "rating")
+    start = fixed_factor_model(train).users
+    model = alternate(spark, train, start, als.AlsParams(max_iter=1), str(tmp_path))
+    movies = solve_side(train, start, "movie_id", "user_id", 0.05)
+    users = solve_side(train, movies, "user_id", "movie_id", 0.05)
+    for got, expected, key in ((model.movies, movies, "movie_id"), (model.users, users, "user_id")):
+        got, expected = (side.toPandas().sort_values(key) for side in (got, expected))
+        assert got[key].tolist() == expected[key].tolist()
+        assert np.allclose(np.stack(got.features), np.stack(expected.features))

@@ -1,11 +1,11 @@
-"""Alternating least squares: MLlib fitting and a ridge solver for fixed starts.
+"""Alternating least squares, the fit of the rating model.
 
-:func:`fit_als` trains MLlib's blocked ALS (explicit feedback, regularisation
-scaled by each user's and movie's row count).  :func:`solve_side` performs one
-exact least-squares half step with the other side held fixed, and :func:`alternate`
-runs ALS from a given starting point, which MLlib does not accept.
+:func:`fit_als` trains a model from a random start (explicit feedback, regularisation
+scaled by each user's and movie's row count).  :func:`alternate` runs the rounds, from any
+starting point, and :func:`solve_side` performs one exact least-squares half step with the
+other side held fixed.
 
-For these, ratings are dealt out once, in blocks, and no sums are sent between tasks: the
+Ratings are dealt out once, in blocks, and neither sums nor vectors are sent between tasks: the
 vectors of the fixed side are stored in blocks too, and each task reads them beside its ratings.
 """
 
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scalars import value_of
 from reelrank.functions.vectors import RANK, dot
 from reelrank.operators.factors import FactorModel
+from reelrank.session import new_workspace
 from reelrank.sources import sinks
 
 
@@ -47,7 +47,7 @@ RATINGS_PER_BLOCK = 10_000_000
 RATINGS_PER_PIECE = 2_000_000
 RATINGS_AT_ONCE = 2_000_000
 #: Ratings whose products are computed at once.
-PRODUCTS_AT_ONCE = 100_000
+PRODUCTS_AT_ONCE = 20_000
 #: Vectors solved for, or handed back to Spark, at once.
 VECTORS_AT_ONCE = 20_000
 
@@ -55,33 +55,14 @@ _CELLS = "key_block int, other_block int, keys array<int>, others array<int>, ra
 _CELL_COLUMNS = ["key_block", "other_block", "keys", "others", "ratings"]
 
 
-def _blocks(spark: SparkSession, params: AlsParams) -> int:
-    """User and movie block count: one block per core, so each ALS stage runs in one wave."""
-    return params.blocks or max(2, spark.sparkContext.defaultParallelism)
+def fit_als(spark: SparkSession, train: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
+    """Fit a model on (user_id, movie_id, rating) rows; every row counts.
 
-
-def fit_als(spark: SparkSession, train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit MLlib ALS on (user_id, movie_id, rating) rows; every row counts.
-
-    Rows must be valid (no NULLs, ids within 32 bits, finite ratings); the
-    ids are narrowed to INT as MLlib requires.  Raises on empty input.
+    Rows must be valid (no NULLs, ids within 32 bits, finite ratings).  Raises on empty input.
     """
-    data = train.select(F.col("user_id").cast("int").alias("user"),
-                        F.col("movie_id").cast("int").alias("item"),
-                        F.col("rating").cast("float").alias("rating"))
-    if data.limit(1).count() == 0:
+    if train.limit(1).count() == 0:
         raise ValueError("cannot train the rating model: no training rows")
-    blocks = _blocks(spark, params)
-    als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param,
-              implicitPrefs=False, nonnegative=False, userCol="user", itemCol="item",
-              ratingCol="rating", coldStartStrategy="drop", seed=params.seed,
-              numUserBlocks=blocks, numItemBlocks=blocks)
-    return als.fit(data)
-
-
-def train_factor_model(spark: SparkSession, train: DataFrame, params: AlsParams = AlsParams()) -> tuple[ALSModel, FactorModel]:
-    model = fit_als(spark, train, params)
-    return model, FactorModel.from_als(model)
+    return alternate(spark, train, None, params, new_workspace(spark, "fit_als"))
 
 
 # --- ratings and vectors in blocks ------------------------------------------
@@ -151,6 +132,20 @@ def _packed(vectors: DataFrame, key: str, blocks: int) -> DataFrame:
         "block", F.col("v.id").alias("ids"), F.flatten("v.features").alias("features"))
 
 
+def _random_start(cells: DataFrame, params: AlsParams) -> DataFrame:
+    """Random vectors of length 1, in blocks, for the side that ``cells`` are dealt by."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for block, keys in _rows(batches):
+            found[block] = np.union1d(found.get(block, keys[:0]), keys)
+        for block, ids in found.items():
+            vectors = np.random.default_rng([params.seed, block]).normal(size=(len(ids), params.rank))
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), _lists(ids), _lists(vectors.ravel().astype(np.float32))],
+                                             names=["block", "ids", "features"])
+    return cells.select("key_block", "keys").mapInArrow(draw, "block int, ids array<int>, features array<float>")
+
+
 def _unpacked(packed: DataFrame, key: str, rank: int) -> DataFrame:
     """Blocks of vectors as (``key``, features) rows."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +154,21 @@ def _unpacked(packed: DataFrame, key: str, rank: int) -> DataFrame:
                 some = ids[at:at + VECTORS_AT_ONCE].astype(np.int64)
                 vectors = features[at * rank:(at + len(some)) * rank]
                 yield pa.RecordBatch.from_arrays([pa.array(some), _lists(vectors, np.arange(len(some)) * rank)], names=[key, "features"])
-    return packed.select("ids", "features").mapInArrow(rows, f"{key} bigint, features array<double>")
+    return packed.select("ids", "features").mapInArrow(rows, f"{key} bigint, features {packed.schema['features'].dataType.simpleString()}")
 
 
 # --- least squares ------------------------------------------------------------
 
+def _find(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` is in the sorted ``ids``; -1 for those that are not."""
+    if len(ids) and 0 <= ids[0] and ids[-1] < 64 * len(ids):  # close enough together for a table
+        table = np.full(int(ids[-1]) + 2, -1, np.int32)  # the last place is for ids out of range
+        table[ids] = np.arange(len(ids))
+        return table[np.clip(wanted.astype(np.int64), -1, len(table) - 1)]
+    at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return np.where(ids[at] == wanted, at, -1)
+
+
 class _Equations:
     """Normal equations of a block's users or movies, summed as their ratings come in."""
 
@@ -187,8 +192,8 @@ class _Equations:
 
     def add(self, keys: np.ndarray, others: np.ndarray, ratings: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Take ratings of ``others``; those without a vector don't count."""
-        at = np.minimum(np.searchsorted(ids, others), len(ids) - 1)
-        known = ids[at] == others
+        at = _find(ids, others)
+        known = at >= 0
         if not known.all():
             keys, at, ratings = keys[known], at[known], ratings[known]
         for begin in range(0, len(keys), RATINGS_AT_ONCE):
@@ -198,27 +203,25 @@ class _Equations:
                 self._sum()
 
     def _sum(self) -> None:
-        """Add the products of the held ratings, in rows of equal width that are filled up with zeros."""
+        """Add the products of the held ratings."""
         keys, vectors, ratings = (np.concatenate(parts) for parts in zip(*self.held, strict=True))
         self.held = []
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         starts = np.flatnonzero(np.append(True, np.diff(keys) != 0))
-        counts = np.diff(np.append(starts, len(keys)))
-        width = int(np.clip(counts.mean(), 8, 256))
-        rows = -(-counts // width)
+        ends = np.append(starts[1:], len(keys))
         sums = np.empty((len(starts), len(self.upper)))
-        cuts = np.flatnonzero(np.diff(np.cumsum(rows) * width // PRODUCTS_AT_ONCE)) + 1
+        cuts = np.flatnonzero(np.diff(ends // PRODUCTS_AT_ONCE)) + 1
         for low, high in zip(np.append(0, cuts), np.append(cuts, len(starts)), strict=True):
-            many, first = counts[low:high], np.cumsum(rows[low:high]) - rows[low:high]
-            chosen = order[starts[low]:starts[high - 1] + counts[high - 1]]
-            slot = np.arange(len(chosen)) + np.repeat(first * width - starts[low:high] + starts[low], many)
-            filled = np.zeros((rows[low:high].sum() * width, self.rank + 1))
-            filled[slot, :-1], filled[slot, -1] = vectors[chosen], ratings[chosen]
-            filled = filled.reshape(-1, width, self.rank + 1)
-            products = (filled.transpose(0, 2, 1) @ filled).reshape(len(filled), -1)
-            sums[low:high] = (np.add.reduceat(products, first, axis=0) if len(products) > len(many) else products)[:, self.upper]
-        sums[:, -1] = counts
+            chosen = order[starts[low]:ends[high - 1]]
+            rows = np.column_stack([vectors[chosen], ratings[chosen]])
+            products = np.empty((high - low, self.rank + 1, self.rank + 1))
+            bounds = (starts[low:high] - starts[low]).tolist()
+            for begin, end, product in zip(bounds, [*bounds[1:], len(rows)], products, strict=True):
+                own = rows[begin:end]
+                np.dot(own.T, own, out=product)
+            sums[low:high] = products.reshape(high - low, -1)[:, self.upper]
+        sums[:, -1] = ends - starts
         places = self._places(keys[starts])
         self.sums[places] += sums
 
@@ -238,14 +241,14 @@ class _Equations:
         return solved.ravel()
 
 
-def _half_step(cells: DataFrame, fixed: DataFrame, reg: float, rank: int) -> DataFrame:
-    """New vectors, in blocks, of the side that ``cells`` are dealt by."""
+def _half_step(cells: DataFrame, fixed: DataFrame, reg: float, rank: int, number: str = "double") -> DataFrame:
+    """New vectors, in blocks, of the side that ``cells`` are dealt by; ``number`` is the type of their components."""
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, _Equations] = {}
         for block, keys, others, ratings, ids, features in _rows(batches):
             blocks.setdefault(block, _Equations(rank)).add(keys, others, ratings, ids, features.reshape(-1, rank))
         for block, equations in blocks.items():
-            vectors = equations.solve(reg)
+            vectors = equations.solve(reg).astype(np.float32 if number == "float" else np.float64)
             if len(vectors):
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), _lists(equations.ids), _lists(vectors)],
                                                  names=["block", "ids", "features"])
@@ -254,26 +257,32 @@ def _half_step(cells: DataFrame, fixed: DataFrame, reg: float, rank: int) -> Dat
     # through a shuffle, while this one lets each task read the stored table past its own cells.
     met = fixed.coalesce(1).join(cells, F.col("block") - F.col("other_block") == 0)
     return met.select("key_block", "keys", "others", "ratings", "ids", "features").mapInArrow(
-        solve, "block int, ids array<int>, features array<double>")
+        solve, f"block int, ids array<int>, features array<{number}>")
 
 
 def _block_count(ratings: DataFrame) -> int:
     return max(ratings.sparkSession.sparkContext.defaultParallelism, ratings.count() // RATINGS_PER_BLOCK + 1)
 
 
-def alternate(spark: SparkSession, ratings: DataFrame, users: DataFrame, params: AlsParams, out: str) -> FactorModel:
+def alternate(spark: SparkSession, ratings: DataFrame, users: DataFrame | None, params: AlsParams, out: str) -> FactorModel:
     """The vectors after ``params.max_iter`` rounds from those of ``users``: movies first, then users, each round.
 
+    Without ``users``, the rounds start from random vectors and keep them in single precision.
     Every half step is written as a table under ``out`` and read back: each is computed once,
     and the lineage does not grow with the rounds.
     """
-    blocks = _block_count(ratings)
+    blocks, number = params.blocks or _block_count(ratings), "float" if users is None else "double"
     by_movie = _dealt(ratings, "movie_id", "user_id", blocks).persist(StorageLevel.MEMORY_AND_DISK)
     by_user = _dealt(ratings, "user_id", "movie_id", blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    u = sinks.persist_table(spark, _packed(users, "user_id", blocks), f"{out}/start")
+
+    def stored(vectors: DataFrame, path: str) -> DataFrame:
+        sinks.write_table(vectors, path)
+        return spark.read.schema(vectors.schema).parquet(path)  # the known schema saves a job in each half step
+
+    u = stored(_random_start(by_user, params) if users is None else _packed(users, "user_id", blocks), f"{out}/start")
     for r in range(params.max_iter):
-        v = sinks.persist_table(spark, _half_step(by_movie, u, params.reg_param, params.rank), f"{out}/round-{r}/movies")
-        u = sinks.persist_table(spark, _half_step(by_user, v, params.reg_param, params.rank), f"{out}/round-{r}/users")
+        v = stored(_half_step(by_movie, u, params.reg_param, params.rank, number), f"{out}/round-{r}/movies")
+        u = stored(_half_step(by_user, v, params.reg_param, params.rank, number), f"{out}/round-{r}/users")
     by_movie.unpersist()
     by_user.unpersist()
     return FactorModel(_unpacked(u, "user_id", params.rank), _unpacked(v, "movie_id", params.rank), params.rank)

@@ -1,7 +1,6 @@
 """Factor models: a user table and a movie table of latent vectors.
 
-A :class:`FactorModel` is what every scoring operator consumes.  It can wrap a
-fitted MLlib ``ALSModel`` (its public ``userFactors``/``itemFactors``) or any
+A :class:`FactorModel` is what every scoring operator consumes: the fitted vectors or any
 other pair of factor tables, such as the fixed stand-in model used to check
 scoring exactly.  Scores are dot products computed in double precision.
 """
@@ -10,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +23,6 @@ class FactorModel:
     movies: DataFrame
     rank: int = RANK
 
-    @staticmethod
-    def from_als(model: ALSModel) -> "FactorModel":
-        users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
-        movies = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
-        return FactorModel(users, movies, model.rank)
-
     def factor_rows(self) -> DataFrame:
         """Both tables as (side, id, features) rows, side 'user' or 'movie'."""
         return (self.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.scalars import summary_row, value_of
 from reelrank.operators import users
 from reelrank.operators.als import LIGHT_PARAMS, AlsParams, alternate, solve_side
-from reelrank.operators.factors import FactorModel, fixed_factor_model
+from reelrank.operators.factors import fixed_factor_model
 from reelrank.operators.ingest import RatingsStore, collect_new_ratings
 from reelrank.operators.scoring import evaluate_rmse as _evaluate
 from reelrank.operators.scoring import predict_or_default, predict_pairs
@@ -287,7 +287,7 @@ def restart_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("restored user counter differs from the ratings' highest id")
     if restored.split().count() != rec.metrics().first()["n_valid"]:
         raise RuntimeError("restored ratings differ from the saved build")
-    after = predict_or_default(FactorModel.from_als(restored.als_model()), reqs)
+    after = predict_or_default(restored.model(), reqs)
     return (before.select("request_id", F.col("prediction").alias("prediction_before"), "is_cold")
             .join(after.select("request_id", F.col("prediction").alias("prediction_after")), "request_id")
             .select("request_id", "prediction_before", "prediction_after", "is_cold"))

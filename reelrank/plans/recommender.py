@@ -5,7 +5,7 @@ A built recommender is a folder:
 ``ratings/``       every export row with ``reason``, ``status`` and ``is_train``
                    (``valid`` rows are the training input, ``rejected`` rows the quarantine)
 ``popular/``       the most-rated list
-``model/``        the fitted MLlib model (``ALSModel.save``: metadata and factor tables)
+``model/``        the fitted model (``FactorModel.save``: a table of user and one of movie vectors)
 ``state/``         the highest user id
 ``metrics/``       one row of counts and the held-out RMSE
 ``appended/``      ratings appended later, each with its batch key
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +64,7 @@ class Recommender:
         return self.spark.read.parquet(f"{self.path}/popular")
 
     def model(self) -> FactorModel:
-        return FactorModel.from_als(self.als_model())
-
-    def als_model(self) -> ALSModel:
-        return ALSModel.load(self.served_model() or f"{self.path}/model")
+        return FactorModel.load(self.spark, self.served_model() or f"{self.path}/model", self.params.rank)
 
     def in_service(self, serving: str) -> "Recommender":
         """This recommender with replaceable models, the build's being the first; ``serving`` records them."""
@@ -101,14 +97,10 @@ class Recommender:
         return Recommender(spark, path, movies, params)
 
 
-def save_model(model: ALSModel, path: str) -> FactorModel:
-    """Save the MLlib model at ``path``; returns the factors read back from storage."""
-    model.write().overwrite().save(path)
-    return FactorModel.from_als(ALSModel.load(path))
-
-
 def fit_and_save(spark: SparkSession, train: DataFrame, path: str, params: AlsParams) -> FactorModel:
-    return save_model(fit_als(spark, train, params), path)
+    """Fit a model and save it at ``path``; returns the one read back from storage."""
+    fit_als(spark, train, params).save(path)
+    return FactorModel.load(spark, path, params.rank)
 
 
 def build_recommender(spark: SparkSession, movies: DataFrame, ratings: DataFrame, path: str,

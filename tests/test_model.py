@@ -204,3 +204,20 @@ def test_rounds_from_a_given_start_are_half_steps_in_turn(spark, small_dir, tmp_
         got, expected = (side.toPandas().sort_values(key) for side in (got, expected))
         assert got[key].tolist() == expected[key].tolist()
         assert np.allclose(np.stack(got.features), np.stack(expected.features))
+
+
+def test_fit_shuffles_nothing_more_for_more_rounds(spark, small_dir):
+    train = jobs.train_test_split(spark, small_dir).where("is_train").select("user_id", "movie_id", "rating")
+
+    def shuffles(rounds: int) -> int:
+        first = spark.sparkContext._jsc.sc().newShuffleId()  # these ids count up
+        als.fit_als(spark, train, als.AlsParams(max_iter=rounds))
+        return spark.sparkContext._jsc.sc().newShuffleId() - first
+
+    assert shuffles(4) == shuffles(1)
+
+
+def test_ids_are_found_however_far_apart():
+    for ids in ([0, 2, 5], [3, 2_000_000_000], [-7, 4]):
+        wanted = np.array([*ids, 1, -5, 2_100_000_000], np.int32)
+        assert als._find(np.array(ids, np.int32), wanted).tolist() == [*range(len(ids)), -1, -1, -1]

@@ -133,13 +133,16 @@ def _packed(vectors: DataFrame, key: str, blocks: int) -> DataFrame:
 
 
 def _random_start(cells: DataFrame, params: AlsParams) -> DataFrame:
-    """Random vectors of length 1, in blocks, for the side that ``cells`` are dealt by."""
+    """Random vectors of length 1, in blocks, for the side that ``cells`` are dealt by.
+
+    No component is negative: as ratings are positive, the rounds then come closer to them.
+    """
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         for block, keys in _rows(batches):
             found[block] = np.union1d(found.get(block, keys[:0]), keys)
         for block, ids in found.items():
-            vectors = np.random.default_rng([params.seed, block]).normal(size=(len(ids), params.rank))
+            vectors = np.abs(np.random.default_rng([params.seed, block]).normal(size=(len(ids), params.rank)))
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), _lists(ids), _lists(vectors.ravel().astype(np.float32))],
                                              names=["block", "ids", "features"])

@@ -164,7 +164,7 @@ def _unpacked(packed: DataFrame, key: str, rank: int) -> DataFrame:
 
 def _find(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each of ``wanted`` is in the sorted ``ids``; -1 for those that are not."""
-    if len(ids) and 0 <= ids[0] and ids[-1] < 64 * len(ids):  # close enough together for a table
+    if len(ids) and 0 <= ids[0] and ids[-1] < 16 * (len(ids) + len(wanted)):  # a table pays
         table = np.full(int(ids[-1]) + 2, -1, np.int32)  # the last place is for ids out of range
         table[ids] = np.arange(len(ids))
         return table[np.clip(wanted.astype(np.int64), -1, len(table) - 1)]

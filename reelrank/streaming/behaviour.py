@@ -6,13 +6,8 @@ come in.  State is kept in the checkpoint, and dropped once no row can need it a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelrank.streaming.io import BatchTables, run_available
 
@@ -42,34 +37,14 @@ def match_requests_stream(spark: SparkSession, requests: DataFrame, ratings: Dat
     return spark.read.schema(matched.schema).parquet(f"{out}/matched")
 
 
-def first_burst(times: np.ndarray, counts: np.ndarray, start: int, size: int) -> tuple[int, int] | None:
-    """The first of ``times`` from ``start`` on that ends an hour with ``size`` rows, and how many there were.
+def _first_burst(times: Column, start: Column, size: int) -> Column:
+    """The first of the sorted ``times`` from ``start`` on that ends an hour with ``size`` rows, and how many there were.
 
-    ``times`` are distinct microseconds in order, with the number of rows at each.
+    Times are microseconds, one for each row.  An array of one struct, or an empty one if there is no such hour.
     """
-    upto = np.append(0, np.cumsum(counts))
-    recent = upto[1:] - upto[np.searchsorted(times, times - _HOUR, "right")]
-    found = np.flatnonzero((recent >= size) & (times >= start))
-    return (int(times[found[0]]), int(recent[found[0]])) if len(found) else None
-
-
-def _watch(size: int):
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State: the times of a user's rows in one hour and the one before it, and rows at each."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        user_id, hour = map(int, key)
-        times, counts = (np.array(part, np.int64) for part in (state.get if state.exists else ([], [])))
-        for rows in batches:
-            times, place = np.unique(np.append(times, rows["at"]), return_inverse=True)
-            counts = np.bincount(place, np.append(counts, np.ones(len(rows)))).astype(np.int64)
-        state.update((times.tolist(), counts.tolist()))
-        state.setTimeoutTimestamp((hour + 1) * _HOUR // 1000)
-        found = first_burst(times, counts, hour * _HOUR, size)
-        if found:
-            yield pd.DataFrame({"user_id": [user_id], "hour": [hour], "at": [found[0]], "n_recent": [found[1]]})
-    return watch
+    ends = F.filter(times, lambda t, i: (t >= start) & (t - F.get(times, i - (size - 1)) < _HOUR))
+    return F.transform(F.slice(ends, 1, 1), lambda at: F.struct(
+        at.alias("at"), F.size(F.filter(times, lambda t: (t > at - _HOUR) & (t <= at))).alias("n_recent")))
 
 
 def rating_bursts_stream(spark: SparkSession, ratings: DataFrame, out: str, checkpoint: str,
@@ -77,18 +52,21 @@ def rating_bursts_stream(spark: SparkSession, ratings: DataFrame, out: str, chec
     """Users with ``size`` ratings or more within an hour, when that first came about, and with how many.
 
     Every row is watched in its own hour and the next, apart from the user's other hours, so
-    the state of a very active user is spread out too.  An hour reports again when a late
-    row changes what it found, and the newest report of each hour counts.
+    the state of a very active user is spread out too: the times of the user's rows in these two
+    hours.  An hour reports again when a late row changes what it found, and the newest report of
+    each hour counts.
     """
     tables = BatchTables(spark, out)
-    hour = F.floor(F.unix_micros("rated_at") / _HOUR)
-    rows = (ratings.select("user_id", "rated_at").withWatermark("rated_at", lateness)
-            .select("user_id", "rated_at", F.unix_micros("rated_at").alias("at"), F.explode(F.array(hour, hour + 1)).alias("hour")))
-    reports = rows.groupBy("user_id", "hour").applyInPandasWithState(
-        _watch(size), "user_id bigint, hour bigint, at bigint, n_recent bigint", "times array<bigint>, counts array<bigint>",
-        "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(reports.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: tables.write(batch, "reports", batch_id)), checkpoint)
-    newest = tables.read("reports").groupBy("user_id", "hour").agg(F.max(F.struct("batch_id", "at", "n_recent")).alias("last"))
+    hours = ratings.withWatermark("rated_at", lateness).groupBy("user_id", F.window("rated_at", "2 hours", "1 hour")).agg(
+        F.collect_list(F.unix_micros("rated_at")).alias("times"))
+    busy = hours.where(F.size("times") >= size).select(
+        "user_id", F.unix_micros("window.end").alias("end"), F.array_sort("times").alias("times"))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        found = batch.select("user_id", "end", F.inline(_first_burst(F.col("times"), F.col("end") - _HOUR, size)))
+        tables.write(found, "reports", batch_id)
+
+    run_available(busy.writeStream.outputMode("update").foreachBatch(report), checkpoint)
+    newest = tables.read("reports").groupBy("user_id", "end").agg(F.max(F.struct("batch_id", "at", "n_recent")).alias("last"))
     return newest.groupBy("user_id").agg(F.min(F.struct("last.at", "last.n_recent")).alias("first")).select(
         "user_id", F.timestamp_micros("first.at").alias("flagged_at"), "first.n_recent")

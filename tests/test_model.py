@@ -221,3 +221,21 @@ def test_ids_are_found_however_far_apart():
     for ids in ([0, 2, 5], [3, 2_000_000_000], [-7, 4]):
         wanted = np.array([*ids, 1, -5, 2_100_000_000], np.int32)
         assert als._find(np.array(ids, np.int32), wanted).tolist() == [*range(len(ids)), -1, -1, -1]
+
+
+def test_fits_of_several_periods_share_dealt_ratings(spark, monkeypatch):
+    """Ratings are dealt out by movie and by user once, and each fit takes those known in its period."""
+    dealt, deal = [], als._dealt
+    monkeypatch.setattr(als, "_dealt", lambda *args: dealt.append(args[1]) or deal(*args))
+    rows = [(u, m, float(1 + (u * m) % 5), (u + m) % 3) for u in range(30) for m in range(12)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, since int")
+    params, shared = als.AlsParams(max_iter=2), als.deal_out(train)
+    models = [als.fit_als(spark, shared.until(period), params) for period in range(3)]
+    assert dealt == ["movie_id", "user_id"]
+    for period, model in enumerate(models):
+        alone = als.fit_als(spark, train.where(train.since <= period).drop("since"), params)
+        for got, want in ((model.users, alone.users), (model.movies, alone.movies)):
+            got, want = ({row[0]: row[1] for row in side.collect()} for side in (got, want))
+            assert got.keys() == want.keys()
+            assert all(np.allclose(got[key], want[key], atol=1e-3) for key in want)
+    shared.release()
